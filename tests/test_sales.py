@@ -1,0 +1,17 @@
+"""Sales jobs against their SQL statements, on the small and the dirty tables."""
+
+import pytest
+
+from shelfwise.plans import reference_sql, sales
+from tests.compare import assert_same
+
+JOBS = {
+    "monthly_revenue": sales.monthly_revenue,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_sql(spark, duck, request, name, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(JOBS[name](spark, path), duck(path), reference_sql(name))

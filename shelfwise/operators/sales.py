@@ -147,16 +147,12 @@ def channel_mix(lines: DataFrame) -> DataFrame:
 
 
 def peak_season_share(lines: DataFrame, months: tuple[int, ...] = (11, 12)) -> DataFrame:
-    """Per year: revenue, revenue in the peak months and its share."""
+    """Per year: revenue, revenue in the peak months (0 if none) and its share."""
     peak = F.when(F.month("date").isin(*months), F.col("total_revenue"))
     return (lines.groupBy(F.year("date").alias("year"))
-            .agg(F.sum("total_revenue").alias("revenue"), F.sum(peak).alias("peak_revenue"))
-            .select("year", "revenue",
-                    F.coalesce("peak_revenue", F.lit(0).cast(MONEY)).cast(MONEY).alias("peak_revenue"),
-                    ratio("peak_revenue", "revenue").alias("_share"))
-            .withColumn("peak_share", F.when(F.col("revenue") != 0,
-                                             F.coalesce("_share", F.lit(0.0))))
-            .drop("_share"))
+            .agg(F.sum("total_revenue").alias("revenue"),
+                 F.coalesce(F.sum(peak), F.lit(0)).cast(MONEY).alias("peak_revenue"))
+            .withColumn("peak_share", ratio("peak_revenue", "revenue")))
 
 
 def revenue_per_store_index(lines: DataFrame, stores: DataFrame) -> DataFrame:

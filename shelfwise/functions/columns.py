@@ -157,11 +157,11 @@ def flag(value: str | Column) -> Column:
 
 
 def rfm_segment(total: str | Column = "RFM") -> Column:
-    """Quantile-RFM segment from the R+F+M total."""
+    """Quantile-RFM segment from the R+F+M total; a missing total falls to Hibernating."""
     t = col(total)
     return (F.when(t >= 13, "Champions").when(t >= 10, "Loyal Customers")
             .when(t >= 7, "Potential Loyalists").when(t >= 5, "At Risk")
-            .otherwise(F.when(t.isNotNull(), "Hibernating")))
+            .otherwise("Hibernating"))
 
 
 def churn_risk_band(p: str | Column = "churn_probability", compat: bool = False) -> Column:

@@ -177,8 +177,8 @@ def churn_risk_band(p: str | Column = "churn_probability", compat: bool = False)
 
 def money_millions(value: str | Column) -> Column:
     """'$12.3M' from a money amount, half up; NULL stays NULL."""
-    v = col(value).cast("decimal(38,6)")
-    return F.concat(F.lit("$"), F.round(v / F.lit(1_000_000), 1).cast("decimal(38,1)").cast("string"), F.lit("M"))
+    millions = col(value).cast("decimal(20,2)") * F.lit(Decimal("0.000001"))
+    return F.concat(F.lit("$"), F.round(millions, 1).cast("decimal(38,1)").cast("string"), F.lit("M"))
 
 
 def signed_pct(value: str | Column, places: int = 1) -> Column:

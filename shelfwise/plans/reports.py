@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import customers, inventory, sales, timeseries, topk
 from shelfwise.operators import reports as ops
+from shelfwise.plans import models
+from shelfwise.session import fresh_path
 from shelfwise.sources.tables import StarTables
 
 
@@ -46,3 +49,43 @@ def kpi_narrative(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
     t = StarTables(spark, data_dir)
     return ops.kpi_narrative(t.lines("date", "store_id", "customer_id", "total_revenue"), t.stores(),
                              t.customers("customer_id"), year)
+
+
+def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024,
+                      churn_scores_path: str | None = None) -> DataFrame:
+    """Writes the ten tables of the yearly management report and returns (table_name, row_count).
+
+    The de-duplicated lines and inventory are checkpointed once and every
+    table is computed from them.  The two customer tables read the scores
+    written by the churn job (run first when no path is given).
+    """
+    out = output_dir or fresh_path(spark, "report_tables")
+    t = StarTables(spark, data_dir)
+    lines = t.lines("date", "store_id", "product_id", "customer_id", "quantity", "total_revenue",
+                    "gross_profit").checkpoint(eager=True)
+    inv = t.inventory().checkpoint(eager=True)
+    stores, products, cust = t.stores(), t.products(), t.customers()
+    if churn_scores_path is None:
+        scores = models.churn_scores_job(spark, data_dir)
+    else:
+        scores = spark.read.parquet(churn_scores_path)
+    rfm = customers.rfm_scores(lines)
+    intel = customers.customer_intelligence(rfm, scores, cust)
+    kpis = ops.executive_kpis(lines, year)
+    tables = {
+        "executive_kpis": kpis,
+        "regional_performance": ops.regional_performance(lines, stores, products, year),
+        "monthly_kpis": timeseries.monthly_kpis(lines),
+        "quarterly_growth": timeseries.quarterly_growth(lines),
+        "product_ranking": topk.product_ranking(lines, products),
+        "category_share": sales.category_share(lines, products),
+        "segment_summary": customers.segment_summary(intel),
+        "top_at_risk_customers": customers.top_at_risk_customers(intel),
+        "inventory_status_counts": inventory.inventory_status_counts(inv),
+        "top_inventory_alerts": inventory.top_inventory_alerts(inv, stores, products),
+    }
+    manifest = []
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        manifest.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(manifest, "table_name string, row_count bigint")

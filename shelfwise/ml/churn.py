@@ -102,8 +102,10 @@ def train_churn_model(labelled: DataFrame, features=FEATURES, trees: int = 100,
     parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     assembled = (assembled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
                  .persist(StorageLevel.MEMORY_AND_DISK))
+    # a larger node-statistics budget lets each pass over the data split more nodes of all trees at once
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=trees,
-                                maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt", impurity="gini")
+                                maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt", impurity="gini",
+                                maxMemoryInMB=1024)
     model = rf.fit(assembled.where("is_train"))
     scored = model.transform(assembled).withColumn(
         "churn_probability", vector_to_array("probability")[1])

@@ -234,7 +234,7 @@ def approx_spend_quantiles(rfm: DataFrame, probs=QUINTILES, accuracy: int = 1000
             .select(F.col("z.p").alias("p"), F.col("z.r").alias("recency_q"), F.col("z.m").alias("monetary_q")))
 
 
-def approx_monthly_unique_customers(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_unique_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month: approximate distinct customers (HyperLogLog++) and exact line count."""
     return lines.groupBy(F.trunc("date", "month").alias("month_start")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),

@@ -20,15 +20,17 @@ def unique_by(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] | No
     """One row per ``key``, keeping the listed columns (all when None).
 
     Only valid where rows sharing a key are copies of each other: then the
-    distinct rows of the projection are exactly one row per key.  A plain
-    ``distinct`` plans as a hash aggregate on the row with a map-side
-    combine, where de-duplicating on the key alone would need a sort-based
-    ``first()`` aggregate for the text columns.
+    distinct rows of the projection are exactly one row per key.  Rows are
+    hash-partitioned on the key first, so all copies of a key meet in one
+    task and the distinct runs there as a hash aggregate; a map-side combine
+    would only cost time, since almost every key is unique.  (De-duplicating
+    on the key alone would need a sort-based ``first()`` aggregate for the
+    text columns.)
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.distinct()
+    return df.repartition(key).distinct()
 
 
 class StarTables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import sales
+from shelfwise.operators import baskets, sales
 from shelfwise.sources.tables import StarTables
 
 
@@ -124,3 +124,9 @@ def price_from_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """List price derived from cost and margin per product, with the gap to the stored price."""
     t = StarTables(spark, data_dir)
     return sales.price_from_margin(t.products())
+
+
+def basket_pairs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The product pairs most often bought together by one customer on one day."""
+    t = StarTables(spark, data_dir)
+    return baskets.basket_pairs(t.lines("date", "customer_id", "product_id"), n)

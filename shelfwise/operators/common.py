@@ -42,3 +42,32 @@ def with_total(df: DataFrame, column: str, name: str) -> DataFrame:
 def with_mean(df: DataFrame, column: str, name: str) -> DataFrame:
     """Adds the column's unweighted mean over all rows of a small result."""
     return df.withColumn(name, F.avg(column).over(Window.partitionBy()))
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 7) -> list:
+    """Key values holding at least ``share`` of the rows, estimated from a sample.
+
+    At most 1 / share keys can qualify, so the list is small by construction.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).count()
+    total = sample.count()
+    if total == 0:
+        return []
+    return [r[key] for r in counts.where(F.col("count") >= share * total).collect()]
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None) -> DataFrame:
+    """Inner join of facts to a large dimension that is unique on ``key``, safe for hot keys.
+
+    Facts of the hot keys meet the (few) matching dimension rows through a
+    broadcast join, so no single task receives all of a hot key's facts;
+    the remaining facts take the ordinary shuffle join.
+    """
+    hot = hot_keys(facts, key) if hot is None else hot
+    if not hot:
+        return facts.join(dim, key)
+    is_hot = F.col(key).isin(*hot)
+    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
+    rest = facts.where(~is_hot).join(dim.where(~is_hot), key)
+    return hot_part.unionByName(rest)

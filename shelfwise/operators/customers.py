@@ -50,10 +50,19 @@ def customer_totals(lines: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("revenue"), F.count("total_revenue").alias("_rev_n"))
 
 
-def rfm_base(lines: DataFrame, as_of=None) -> DataFrame:
-    """Per buyer: recency in days to ``as_of`` (default: last line date), frequency, monetary."""
-    ref = as_of_column(lines, as_of)
-    t = customer_totals(buyer_lines(lines))
+def rfm_base(lines: DataFrame, as_of=None, totals: DataFrame | None = None) -> DataFrame:
+    """Per buyer: recency in days to ``as_of`` (default: last line date), frequency, monetary.
+
+    ``totals`` may pass in ``customer_totals(lines)`` (over all lines, walk-in
+    and NULL customer included) already materialised; the default ``as_of``
+    is then read from it instead of from another pass over the lines.
+    """
+    if totals is None:
+        ref = as_of_column(lines, as_of)
+        t = customer_totals(buyer_lines(lines))
+    else:
+        ref = lit_date(as_of) if as_of is not None else totals.agg(F.max("last_purchase")).scalar()
+        t = buyer_lines(totals)
     return t.select("customer_id", F.datediff(ref, "last_purchase").cast("int").alias("recency"),
                     F.col("lines").alias("frequency"), F.col("revenue").cast(MONEY).alias("monetary"))
 
@@ -103,12 +112,12 @@ def rfm_quantile_scores(rfm: DataFrame, probs=QUINTILES) -> DataFrame:
     reversed.  Equal edges leave a bin empty.  ``rfm`` should be
     materialised (it is read several times).
     """
-    n = rfm.count()
-    ks = _floor_positions(n, probs)
+    sizes = rfm.agg(F.count(F.lit(1)).alias("n"), F.count("monetary").alias("valued")).first()
+    ks = _floor_positions(sizes["n"], probs)
     r_lows = kth_smallest_small_domain(rfm, "recency", ks) if ks else []
     # a buyer whose lines all lack revenue has no monetary value: no bin, edges from the others
     valued = rfm.where(F.col("monetary").isNotNull())
-    m_ks = _floor_positions(valued.count(), probs)
+    m_ks = _floor_positions(sizes["valued"], probs)
     m_lows = kth_smallest(valued, "monetary", "customer_id", m_ks) if m_ks else []
     numbered = global_row_number(rfm, ["frequency", "customer_id"], "_f_index")
     # F-rank = index + 1 and its edge's lower neighbour is rank k + 1: compare indexes directly
@@ -123,8 +132,14 @@ def rfm_quantile_scores(rfm: DataFrame, probs=QUINTILES) -> DataFrame:
 
 
 def rfm_scores(lines: DataFrame, as_of=None) -> DataFrame:
-    """Quantile RFM scores of every buyer, with the per-buyer base checkpointed once."""
-    return rfm_quantile_scores(rfm_base(lines, as_of).checkpoint(eager=True))
+    """Quantile RFM scores of every buyer.
+
+    One pass over the lines builds the per-customer totals, which are
+    checkpointed; the default ``as_of``, the quintile edges and the scores
+    all read that small table.
+    """
+    totals = customer_totals(lines).checkpoint(eager=True)
+    return rfm_quantile_scores(rfm_base(lines, as_of, totals))
 
 
 def ntile_segment(r: Column, f: Column, m: Column, total: Column) -> Column:
@@ -141,7 +156,7 @@ def rfm_ntile_segments(lines: DataFrame, as_of="2024-12-31") -> DataFrame:
     Recency tiles order by recency descending, so the most recent buyers get
     the highest r_score.  Each tile comes from a distributed row number.
     """
-    base = rfm_base(lines, as_of).checkpoint(eager=True)
+    base = rfm_base(lines, as_of, customer_totals(lines).checkpoint(eager=True))
     n = F.lit(base.count())
     step1 = global_row_number(base, [F.col("recency").desc(), F.col("customer_id")], "_ri")
     step2 = global_row_number(step1, ["frequency", "customer_id"], "_fi")

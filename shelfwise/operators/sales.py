@@ -12,20 +12,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import div_half_up, month_name, pct, ratio
-from shelfwise.operators.common import totals, with_mean, with_total
+from shelfwise.operators.common import join_dimension, totals, with_mean, with_total
 
 MONEY = "decimal(22,2)"
 
 
 def enrich_sales(lines: DataFrame, stores: DataFrame, products: DataFrame,
-                 customers: DataFrame) -> DataFrame:
-    """Inner star join of lines to store, product and customer attributes."""
+                 customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
+    """Inner star join of lines to store, product and customer attributes.
+
+    Stores and products are bounded and join by broadcast; the customer
+    dimension grows with the data and joins by shuffle, with the busiest
+    accounts (such as a shared walk-in account) split off into a broadcast
+    join so no task receives all of their lines.  ``hot_customers`` lists
+    those accounts; by default they are estimated from a sample of ``lines``.
+    """
     s = stores.select("store_id", "region", "store_type", F.col("city").alias("store_city"))
     p = products.select("product_id", "category", "subcategory", "brand", F.col("unit_price").alias("list_price"))
     c = customers.select("customer_id", "loyalty_tier")
-    return (lines.select("transaction_id", "date", "store_id", "customer_id", "product_id", "quantity",
+    base = (lines.select("transaction_id", "date", "store_id", "customer_id", "product_id", "quantity",
                          "total_revenue", "gross_profit")
-            .join(s, "store_id").join(p, "product_id").join(c, "customer_id")
+            .join(s, "store_id").join(p, "product_id"))
+    return (join_dimension(base, c, "customer_id", hot_customers)
             .select("transaction_id", "date", "store_id", "customer_id", "product_id", "quantity",
                     "total_revenue", "gross_profit", "region", "store_type", "store_city", "category",
                     "subcategory", "brand", "list_price", "loyalty_tier"))

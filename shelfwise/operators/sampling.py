@@ -12,13 +12,26 @@ from shelfwise.functions.columns import date_labels, date_parts, lit_date
 from shelfwise.operators.ranking import global_row_number
 
 
-def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42, slack: float = 1.2) -> DataFrame:
     """Exactly min(n, rows) rows without replacement: the n smallest seeded hashes of the key.
 
-    A top-n, not a sort: each partition keeps its n best candidates.  The
-    choice depends only on the key values and the seed.
+    The hash is uniform, so keeping hashes below the (slack x n / rows)
+    fraction of its range leaves about slack x n candidates; the exact
+    top-n then runs on those few rows instead of gathering n rows from
+    every partition.  If the cut leaves fewer than n rows (or n covers most
+    rows) every row competes.  The choice depends only on the key values and
+    the seed, never on partitioning.
     """
-    return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(n)
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    keyed = df.withColumn("_h", h)
+    rows = df.count()
+    if rows and n * slack < rows:
+        span = 2.0 ** 64
+        cut = int(-2 ** 63 + span * (n * slack / rows))
+        candidates = keyed.where(F.col("_h") < F.lit(cut))
+        if candidates.count() >= n:
+            keyed = candidates
+    return keyed.orderBy("_h", key).limit(n).drop("_h")
 
 
 def _primes_above(start: int, count: int) -> list[int]:

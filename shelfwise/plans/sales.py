@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import baskets, sales
+from shelfwise.operators.common import hot_keys
 from shelfwise.sources.tables import StarTables
 
 
@@ -31,9 +32,11 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines with store, product and customer attributes."""
     t = StarTables(spark, data_dir)
+    # busy accounts are found on a sample of the raw rows, before the de-duplicating shuffle
+    hot = hot_keys(t.raw("fact_transactions"), "customer_id")
     return sales.enrich_sales(
         t.lines("date", "store_id", "customer_id", "product_id", "quantity", "total_revenue", "gross_profit"),
-        t.stores(), t.products(), t.customers())
+        t.stores(), t.products(), t.customers(), hot)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

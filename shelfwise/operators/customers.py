@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import (WALK_IN_CUSTOMER, div_half_up, full_name, lit_date, pct, ratio,
                                          rfm_segment)
 from shelfwise.operators.ranking import global_row_number, ntile_of
+from shelfwise.session import materialize
 
 MONEY = "decimal(22,2)"
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
@@ -138,7 +139,7 @@ def rfm_scores(lines: DataFrame, as_of=None) -> DataFrame:
     checkpointed; the default ``as_of``, the quintile edges and the scores
     all read that small table.
     """
-    totals = customer_totals(lines).checkpoint(eager=True)
+    totals = materialize(customer_totals(lines))
     return rfm_quantile_scores(rfm_base(lines, as_of, totals))
 
 
@@ -156,7 +157,7 @@ def rfm_ntile_segments(lines: DataFrame, as_of="2024-12-31") -> DataFrame:
     Recency tiles order by recency descending, so the most recent buyers get
     the highest r_score.  Each tile comes from a distributed row number.
     """
-    base = rfm_base(lines, as_of, customer_totals(lines).checkpoint(eager=True))
+    base = rfm_base(lines, as_of, materialize(customer_totals(lines)))
     n = F.lit(base.count())
     step1 = global_row_number(base, [F.col("recency").desc(), F.col("customer_id")], "_ri")
     step2 = global_row_number(step1, ["frequency", "customer_id"], "_fi")
@@ -356,17 +357,17 @@ def key_influencers(lines: DataFrame, stores: DataFrame, products: DataFrame, cu
                    .groupBy("customer_id", "region", "category")
                    .agg(F.sum("total_revenue").alias("rev"), F.count("total_revenue").alias("n"),
                         F.count(F.lit(1)).alias("lines")))
-    combos = (by_customer.join(customers.select("customer_id", "loyalty_tier"), "customer_id")
-              .join(segments.select("customer_id", "segment"), "customer_id", "left")
-              .groupBy("region", "category", "loyalty_tier", "segment")
-              .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"), F.sum("lines").alias("lines")))
+    combos = materialize(by_customer.join(customers.select("customer_id", "loyalty_tier"), "customer_id")
+                         .join(segments.select("customer_id", "segment"), "customer_id", "left")
+                         .groupBy("region", "category", "loyalty_tier", "segment")
+                         .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"), F.sum("lines").alias("lines")))
     long = combos.select("rev", "n", "lines", F.expr(
         "stack(4, 'region', region, 'category', category, 'loyalty_tier', loyalty_tier, 'segment', segment)"
         " as (factor, value)")).where(F.col("value").isNotNull())
     per_value = long.groupBy("factor", "value").agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"),
                                                     F.sum("lines").alias("lines"))
-    all_rev = combos.agg(F.sum("rev")).scalar()
-    all_n = combos.agg(F.sum("n")).scalar()
+    overall = combos.agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")).first()
+    all_rev, all_n = F.lit(overall["rev"]), F.lit(overall["n"])
     mean_with = ratio("rev", "n")
     mean_without = ratio(all_rev - F.col("rev"), all_n - F.col("n"))
     out = per_value.select("factor", "value", F.col("lines").cast("bigint").alias("lines"),

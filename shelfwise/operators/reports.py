@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import div_half_up, lit_date, money_millions, ratio, signed_pct, thousands
-from shelfwise.operators.common import totals
+from shelfwise.session import materialize
 
 MONEY = "decimal(22,2)"
 
@@ -24,10 +24,12 @@ def executive_kpis(lines: DataFrame, year: int = 2024) -> DataFrame:
     """Six KPIs for ``year`` with the prior year's value and percent change."""
     prior = year - 1
     keyed = _between_years(lines, prior, year).withColumn("yr", F.year("date"))
-    per_year = totals(keyed, ["yr"], {"revenue": "total_revenue", "profit": "gross_profit"},
-                      lines="lines", customers="customers")
-    rev_n = keyed.groupBy(F.col("yr").alias("_y")).agg(F.count("total_revenue").alias("rev_n"))
-    per_year = per_year.join(rev_n, per_year["yr"] == rev_n["_y"], "left").drop("_y")
+    per_cust = keyed.groupBy("yr", "customer_id").agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"),
+        F.count(F.lit(1)).alias("lines"), F.count("total_revenue").alias("rev_n"))
+    per_year = per_cust.groupBy("yr").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.sum("lines").alias("lines"),
+        F.count("customer_id").alias("customers"), F.sum("rev_n").alias("rev_n"))
 
     def pick(col: str, y: int):
         return F.max(F.when(F.col("yr") == y, F.col(col))).cast("double")
@@ -96,14 +98,20 @@ def regional_performance(lines: DataFrame, stores: DataFrame, products: DataFram
     s = stores.select("store_id", "region")
     cur = (_between_years(lines, year, year).join(s, "store_id")
            .join(products.select("product_id", "category"), "product_id"))
-    per_cust = cur.groupBy("region", "customer_id").agg(F.sum("total_revenue").alias("_r"),
-                                                        F.sum("gross_profit").alias("_p"), F.count(F.lit(1)).alias("_n"))
+    # one pass over the year's lines: totals per (region, category, customer), materialised once,
+    # feed the regional figures, the top category and the TOTAL row's distinct customers
+    cell = materialize(cur.groupBy("region", "category", "customer_id")
+                       .agg(F.sum("total_revenue").alias("_r"), F.sum("gross_profit").alias("_p"),
+                            F.count(F.lit(1)).alias("_n")))
+    per_cust = cell.groupBy("region", "customer_id").agg(F.sum("_r").alias("_r"), F.sum("_p").alias("_p"),
+                                                         F.sum("_n").alias("_n"))
     reg = per_cust.groupBy("region").agg(F.sum("_r").cast(MONEY).alias("revenue"), F.sum("_p").cast(MONEY).alias("profit"),
                                          F.sum("_n").alias("txns"), F.count("customer_id").alias("customers"))
     prev = (_between_years(lines, year - 1, year - 1).join(s, "store_id").groupBy("region")
             .agg(F.sum("total_revenue").alias("_prev")))
     counts = stores.groupBy("region").agg(F.count(F.lit(1)).alias("store_count"))
-    kept = (reg.where(F.col("region").isNotNull()).join(prev, "region").join(top_category_by_region(cur), "region", "left")
+    top = top_category_by_region(cell.withColumnRenamed("_r", "total_revenue"))
+    kept = (reg.where(F.col("region").isNotNull()).join(prev, "region").join(top, "region", "left")
             .join(counts, "region", "left"))
     regions = kept.select("region", "revenue", "profit", ratio("profit", "revenue").alias("margin"), "txns",
                           "customers", ratio("revenue", "txns").alias("aov"),
@@ -197,16 +205,18 @@ def kpi_narrative(lines: DataFrame, stores: DataFrame, customers: DataFrame, yea
     bought in the region at any time.
     """
     s = stores.select("store_id", "region")
-    two = _between_years(lines, year - 1, year).join(s, "store_id").where(F.col("region").isNotNull())
-    rev = two.groupBy("region").agg(
-        F.sum(F.when(F.year("date") == year, F.col("total_revenue"))).alias("_cur"),
-        F.sum(F.when(F.year("date") == year - 1, F.col("total_revenue"))).alias("_pri"))
-    last = lines.groupBy("customer_id").agg(F.max("date").alias("_last"))
+    # one pass over the lines: per (region, customer) last purchase and the two years' revenue
+    cell = materialize(lines.join(s, "store_id").where(F.col("region").isNotNull())
+                       .groupBy("region", "customer_id")
+                       .agg(F.max("date").alias("_last"),
+                            F.sum(F.when(F.year("date") == year, F.col("total_revenue"))).alias("_c"),
+                            F.sum(F.when(F.year("date") == year - 1, F.col("total_revenue"))).alias("_p")))
+    rev = cell.groupBy("region").agg(F.sum("_c").alias("_cur"), F.sum("_p").alias("_pri"))
+    last = cell.groupBy("customer_id").agg(F.max("_last").alias("_last"))
     risky = (last.where(F.datediff(lit_date(as_of), "_last") > 180)
              .join(customers.select("customer_id"), "customer_id", "left_semi"))
-    bought_in = lines.join(s, "store_id").select("region", "customer_id").distinct()
-    high = bought_in.join(risky, "customer_id", "left_semi").groupBy("region").agg(
-        F.count(F.lit(1)).alias("_high"))
+    high = (cell.select("region", "customer_id").join(risky, "customer_id", "left_semi")
+            .groupBy("region").agg(F.count(F.lit(1)).alias("_high")))
     j = rev.join(high, "region", "left")
     growth = F.try_divide(F.col("_cur") - F.col("_pri"), F.col("_pri")).cast("double") * F.lit(100.0)
     cur_m = F.round(F.coalesce("_cur", F.lit(0)).cast("decimal(38,2)") / F.lit(1_000_000), 1).cast("decimal(38,1)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.ml import churn, forecast, isolation
 from shelfwise.operators import customers, sales, timeseries
-from shelfwise.session import fresh_path
+from shelfwise.session import fresh_path, materialize
 from shelfwise.sources.tables import StarTables
 
 
@@ -30,7 +30,7 @@ def stratified_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed
 def train(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[churn.ChurnModel, DataFrame]:
     """Fits the churn forest; returns the fitted model and the RFM scores it used."""
     t = StarTables(spark, data_dir)
-    rfm = customers.rfm_scores(t.lines("date", "customer_id", "total_revenue")).checkpoint(eager=True)
+    rfm = materialize(customers.rfm_scores(t.lines("date", "customer_id", "total_revenue")))
     labelled = churn.stratified_split(churn.churn_features(rfm, t.customers()), seed=seed)
     return churn.train_churn_model(labelled, seed=seed), rfm
 
@@ -95,5 +95,5 @@ def forecast_interval(spark: SparkSession, data_dir: str, months: int = 3) -> Da
 def detect_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
     """Isolation-forest flags for the most isolated days by revenue and rolling deviation."""
     daily = timeseries.rolling_deviation(_daily(spark, data_dir)).select("date", "revenue", "pct_vs_roll")
-    out = isolation.detect_anomalies(daily.checkpoint(eager=True), contamination=contamination)
+    out = isolation.detect_anomalies(materialize(daily), contamination=contamination)
     return out.select("date", "revenue", "pct_vs_roll", "anomaly_score", "is_anomaly")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import customers, inventory, sales, timeseries, topk
 from shelfwise.operators import reports as ops
 from shelfwise.plans import models
-from shelfwise.session import fresh_path
+from shelfwise.session import fresh_path, materialize
 from shelfwise.sources.tables import StarTables
 
 
@@ -61,9 +61,9 @@ def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or fresh_path(spark, "report_tables")
     t = StarTables(spark, data_dir)
-    lines = t.lines("date", "store_id", "product_id", "customer_id", "quantity", "total_revenue",
-                    "gross_profit").checkpoint(eager=True)
-    inv = t.inventory().checkpoint(eager=True)
+    lines = materialize(t.lines("date", "store_id", "product_id", "customer_id", "quantity", "total_revenue",
+                                "gross_profit"))
+    inv = materialize(t.inventory())
     stores, products, cust = t.stores(), t.products(), t.customers()
     if churn_scores_path is None:
         scores = models.churn_scores_job(spark, data_dir)

@@ -53,3 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one output of one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it.
+
+    Used where a result is read more than once or where a nondeterministic
+    step (a range partitioning) must be fixed: later stages read the stored
+    rows instead of recomputing the lineage, and the stored rows survive lost
+    executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

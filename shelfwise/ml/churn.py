@@ -82,6 +82,12 @@ class ChurnModel:
     model: RandomForestClassificationModel
     features: tuple[str, ...]
     scored: DataFrame  # every row with label, split, churn_probability
+    cached: DataFrame | None = None  # the persisted training input behind ``scored``
+
+    def release(self) -> None:
+        """Frees the persisted training input once the scores are no longer needed."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def train_churn_model(labelled: DataFrame, features=FEATURES, trees: int = 100, depth: int = 8,
@@ -98,18 +104,19 @@ def train_churn_model(labelled: DataFrame, features=FEATURES, trees: int = 100,
     weights = counts.select("label", (total / (F.lit(2.0) * F.col("_cc"))).alias("weight"))
     prepared = prepared.join(F.broadcast(weights), "label", "left")
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(prepared)
-    # fixed partitioning and row order make the forest's bootstrap samples repeatable
-    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    assembled = (assembled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
+    # partitioning by key (sized by adaptive execution) and a fixed row order make the forest's
+    # bootstrap samples repeatable for the same data
+    assembled = (assembled.repartition("customer_id").sortWithinPartitions("customer_id")
                  .persist(StorageLevel.MEMORY_AND_DISK))
-    # a larger node-statistics budget lets each pass over the data split more nodes of all trees at once
+    # a larger node-statistics budget lets each pass over the data split more nodes of all trees at
+    # once; cached node ids spare shipping the growing trees to the executors on every pass
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=trees,
                                 maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt", impurity="gini",
-                                maxMemoryInMB=1024)
+                                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     model = rf.fit(assembled.where("is_train"))
     scored = model.transform(assembled).withColumn(
         "churn_probability", vector_to_array("probability")[1])
-    return ChurnModel(model, tuple(features), scored)
+    return ChurnModel(model, tuple(features), scored, assembled)
 
 
 def score_churn(result: ChurnModel, segments: DataFrame | None = None) -> DataFrame:

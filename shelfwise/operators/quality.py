@@ -1,9 +1,12 @@
 """Schema rule checks: keys, not-null, foreign keys, value ranges and text widths.
 
-Each table is scanned once for its row-level rules (one aggregate of
-conditional counts); key uniqueness needs one distinct count per table and
-every foreign key one anti join against the referenced keys.  Offending rows
-can be set aside as JSON records with their table, rule and column.
+Each table is scanned once for all of its row-level rules (not-null, range,
+width): every row carries the list of rules it breaks, and only breaking
+rows go on.  Key uniqueness needs one aggregation on the key per table and
+every foreign key one anti join against the distinct referenced keys.  The
+violating rows, with their table, rule and column and the row as JSON, form
+the quarantine table; the counts come from it, plus the key formula (rows
+minus distinct keys plus NULL keys) for primary keys.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 
+
 def _record() -> Column:
     return F.to_json(F.struct("*"))
 
 
-def _row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
+def row_rules(table: str, columns: list[str]) -> list[tuple[str, str, Column]]:
     """(rule, column, predicate of a violating row) for the rules checked row by row."""
     rules = []
     for column in schemas.NOT_NULL.get(table, []):
@@ -28,57 +32,97 @@ def _row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
         if t == table:
             rules.append(("range", column, (F.col(column) < lo) | (F.col(column) > hi)))
     for column, width in schemas.STRING_WIDTHS.get(table, {}).items():
-        if column in df.columns:
+        if column in columns:
             rules.append(("length", column, F.char_length(column) > width))
     return rules
 
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per (table, rule, column), zero counts included."""
-    parts = []
+def rule_list(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """Every (table, rule, column) checked for the given tables."""
+    out = []
     for table, df in tables.items():
-        key = schemas.PRIMARY_KEYS[table]
-        rules = _row_rules(table, df)
-        aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(key).alias("_distinct"),
-                F.count_if(F.col(key).isNull()).alias("_nulls")]
-        aggs += [F.count_if(pred).alias(f"_r{i}") for i, (_, _, pred) in enumerate(rules)]
-        one = df.agg(*aggs)
-        entries = [F.struct(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.lit(key).alias("column_name"),
-                            (F.col("_rows") - F.col("_distinct") + F.col("_nulls")).alias("violations"))]
-        entries += [F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.lit(column).alias("column_name"), F.col(f"_r{i}").alias("violations"))
-                    for i, (rule, column, _) in enumerate(rules)]
-        parts.append(one.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
-    for (table, column), (ref_table, ref_column) in schemas.FOREIGN_KEYS.items():
-        if table not in tables or ref_table not in tables:
-            continue
-        refs = tables[ref_table].select(F.col(ref_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-        missing = tables[table].select(column).where(F.col(column).isNotNull()).join(refs, column, "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("fk").alias("rule"), F.lit(column).alias("column_name"),
-            "violations"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("table_name", "rule", "column_name", F.col("violations").cast("bigint"))
+        out.append((table, "pk", schemas.PRIMARY_KEYS[table]))
+        out += [(table, rule, column) for rule, column, _ in row_rules(table, df.columns)]
+    out += [(t, "fk", c) for (t, c), (rt, _) in schemas.FOREIGN_KEYS.items() if t in tables and rt in tables]
+    return out
 
 
-def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violating row as (table_name, rule, column_name, record) with the row as JSON."""
+def _row_rule_violations(table: str, df: DataFrame) -> DataFrame | None:
+    rules = row_rules(table, df.columns)
+    if not rules:
+        return None
+    broken = F.filter(F.array(*[F.when(pred, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+                                for rule, column, pred in rules]), lambda x: x.isNotNull())
+    return (df.select(broken.alias("_broken"), _record().alias("record"))
+            .where(F.size("_broken") > 0)
+            .select(F.lit(table).alias("table_name"), F.explode("_broken").alias("_b"), "record")
+            .select("table_name", "_b.rule", "_b.column_name", "record"))
+
+
+def _key_violations(table: str, df: DataFrame) -> DataFrame:
+    key = schemas.PRIMARY_KEYS[table]
+    dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    bad = df.join(dup_keys, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    return bad.select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.lit(key).alias("column_name"),
+                      _record().alias("record"))
+
+
+def _foreign_key_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
     parts = []
-    for table, df in tables.items():
-        key = schemas.PRIMARY_KEYS[table]
-        dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-        bad_key = df.join(dup_keys, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
-        parts.append(bad_key.select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"),
-                                    F.lit(key).alias("column_name"), _record().alias("record")))
-        for rule, column, pred in _row_rules(table, df):
-            parts.append(df.where(pred).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                               F.lit(column).alias("column_name"), _record().alias("record")))
     for (table, column), (ref_table, ref_column) in schemas.FOREIGN_KEYS.items():
         if table not in tables or ref_table not in tables:
             continue
-        refs = tables[ref_table].select(F.col(ref_column).alias("_ref")).distinct()
+        refs = tables[ref_table].select(F.col(ref_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
         df = tables[table]
         missing = df.where(F.col(column).isNotNull()).join(refs, F.col(column) == F.col("_ref"), "left_anti")
         parts.append(missing.select(F.lit(table).alias("table_name"), F.lit("fk").alias("rule"),
                                     F.lit(column).alias("column_name"), _record().alias("record")))
+    return parts
+
+
+def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every violating row as (table_name, rule, column_name, record) with the row as JSON.
+
+    A row breaking several rules appears once per rule; every copy of a
+    repeated key is set aside under ``pk``.
+    """
+    parts = []
+    for table, df in tables.items():
+        parts.append(_key_violations(table, df))
+        rows = _row_rule_violations(table, df)
+        if rows is not None:
+            parts.append(rows)
+    parts += _foreign_key_violations(tables)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def key_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key violations per table: rows minus distinct non-NULL keys, plus NULL keys."""
+    parts = []
+    for table, df in tables.items():
+        key = schemas.PRIMARY_KEYS[table]
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1)), F.lit(0)).alias("_extra"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"))
+            .select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.lit(key).alias("column_name"),
+                    (F.col("_extra") + F.col("_nulls")).cast("bigint").alias("violations")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def constraint_violations(tables: dict[str, DataFrame], quarantine: DataFrame | None = None) -> DataFrame:
+    """Violation counts per (table, rule, column), zero counts included.
+
+    Row-rule and foreign-key counts are counted from ``quarantine`` (built
+    when not given); primary keys use the key formula.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    q = quarantine if quarantine is not None else quarantine_rows(tables)
+    counted = (q.where(F.col("rule") != "pk").groupBy("table_name", "rule", "column_name")
+               .agg(F.count(F.lit(1)).alias("violations")))
+    checks = spark.createDataFrame([r for r in rule_list(tables) if r[1] != "pk"],
+                                   "table_name string, rule string, column_name string")
+    others = (checks.join(counted, ["table_name", "rule", "column_name"], "left")
+              .select("table_name", "rule", "column_name",
+                      F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
+    return key_counts(tables).unionByName(others)

@@ -22,7 +22,7 @@ def validate_star_schema(spark: SparkSession, data_dir: str, quarantine_path: st
     tables = {name: loader.read_typed(spark, data_dir, name) for name in loader.STAR_TABLES}
     path = quarantine_path or fresh_path(spark, "quarantine")
     quality.quarantine_rows(tables).write.mode("overwrite").parquet(path)
-    return quality.constraint_violations(tables)
+    return quality.constraint_violations(tables, spark.read.parquet(path))
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

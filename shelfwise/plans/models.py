@@ -40,18 +40,22 @@ def churn_scores_job(spark: SparkSession, data_dir: str, output_path: str | None
     model, rfm = train(spark, data_dir)
     path = output_path or fresh_path(spark, "churn_scores")
     churn.score_churn(model, rfm).write.mode("overwrite").parquet(path)
+    model.release()
     return spark.read.parquet(path)
 
 
 def churn_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, positives and ROC AUC of the churn model."""
     model, _ = train(spark, data_dir)
-    return churn.held_out_auc(model)
+    result = materialize(churn.held_out_auc(model))
+    model.release()
+    return result
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each churn feature, ascending."""
     model, _ = train(spark, data_dir)
+    model.release()
     return churn.feature_importance(model)
 
 

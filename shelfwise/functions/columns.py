@@ -84,6 +84,35 @@ def div_half_up(num: str | Column, den: str | Column, scale: int, factor: int =
     return (signed * step).cast(f"decimal({precision},{scale})")
 
 
+def safe_ratio(num: str | Column, den: str | Column, places: int | None = None, default=None,
+               factor: int = 1, num_scale: int = 2, den_scale: int = 2) -> Column:
+    """Guarded division: NULL (or ``default``) for a zero or NULL divisor.
+
+    Without ``places`` the result is a double; with ``places`` it is the
+    exact decimal quotient rounded half away from zero.
+    """
+    if places is None:
+        value = ratio(col(num) * F.lit(factor), den) if factor != 1 else ratio(num, den)
+    else:
+        value = div_half_up(num, den, places, factor=factor, num_scale=num_scale, den_scale=den_scale)
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def date_arithmetic(date: str | Column = "date", as_of=None) -> dict[str, Column]:
+    """Day counts and shifts: days to ``as_of``, next and previous day, month and year shifts, month end."""
+    d = col(date)
+    out = {
+        "next_day": F.date_add(d, 1),
+        "previous_day": F.date_sub(d, 1),
+        "month_before": F.add_months(d, -1),
+        "year_before": F.add_months(d, -12),
+        "month_end": F.last_day(d),
+    }
+    if as_of is not None:
+        out["days_to_as_of"] = F.datediff(lit_date(as_of), d)
+    return out
+
+
 def round_half_up(value: str | Column, scale: int, precision: int = 22) -> Column:
     """Round an exact decimal half away from zero (Spark's decimal rounding)."""
     return F.round(col(value), scale).cast(f"decimal({precision},{scale})")

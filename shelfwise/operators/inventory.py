@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import STOCK_STATUSES, lit_date
-from shelfwise.operators.ranking import global_row_number
+from shelfwise.operators.ranking import assign_ids
 
 MONEY = "decimal(22,2)"
 IN_STOCK, LOW_STOCK, OUT_OF_STOCK = STOCK_STATUSES
@@ -105,7 +105,5 @@ def assign_inventory_ids(inv: DataFrame, prefix: str = "INV", width: int = 10) -
     """Consecutive ids 1..n for distinct (store_id, product_id) pairs in key order, and a padded code."""
     pairs = (inv.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
              .select("store_id", "product_id").distinct())
-    numbered = global_row_number(pairs, ["store_id", "product_id"], "_i")
-    pair_id = (F.col("_i") + 1).cast("bigint")
-    return numbered.select("store_id", "product_id", pair_id.alias("pair_id"),
-                           F.concat(F.lit(prefix), F.lpad(pair_id.cast("string"), width, "0")).alias("pair_code"))
+    return assign_ids(pairs, ["store_id", "product_id"], "pair_id", prefix, width).select(
+        "store_id", "product_id", "pair_id", F.col("pair_id_code").alias("pair_code"))

@@ -16,54 +16,72 @@ from shelfwise.functions.columns import ratio
 MONEY = "decimal(22,2)"
 
 
+def measure_grid(sales: DataFrame, by: list[str] | tuple[str, ...]) -> DataFrame:
+    """Revenue, profit and line count per ``by`` (columns of the lines or their dimensions).
+
+    A ``year`` or ``month`` key not present in ``sales`` is derived from its
+    date.  The measures below evaluate on this grid.
+    """
+    derived = {"year": F.year("date"), "month": F.month("date"), "quarter": F.quarter("date")}
+    keys = [derived[c].alias(c) if c in derived and c not in sales.columns else F.col(c) for c in by]
+    return sales.groupBy(*keys).agg(F.sum("total_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"),
+                                    F.count(F.lit(1)).alias("lines"))
+
+
 def region_month_totals(lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue, profit and line count per (region, year, month) of lines joined to their store."""
-    return (lines.join(stores.select("store_id", "region"), "store_id")
-            .groupBy("region", F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(F.sum("total_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"),
-                 F.count(F.lit(1)).alias("lines")))
+    """The (region, year, month) grid of lines joined to their store."""
+    return measure_grid(lines.join(stores.select("store_id", "region"), "store_id"), ["region", "year", "month"])
+
+
+REGION_MONTH = ("region", "year", "month")
+
+
+def measure_total_revenue(grid: DataFrame, keys=REGION_MONTH) -> DataFrame:
+    return grid.select(*keys, F.col("revenue").alias("total_revenue"))
 
 
-def measure_total_revenue(grid: DataFrame) -> DataFrame:
-    return grid.select("region", "year", "month", F.col("revenue").alias("total_revenue"))
+def measure_gp_margin(grid: DataFrame, default: float = 0.0, keys=REGION_MONTH) -> DataFrame:
+    return grid.select(*keys, F.coalesce(ratio("profit", "revenue"), F.lit(default)).alias("gp_margin"))
 
 
-def measure_gp_margin(grid: DataFrame, default: float = 0.0) -> DataFrame:
-    return grid.select("region", "year", "month",
-                       F.coalesce(ratio("profit", "revenue"), F.lit(default)).alias("gp_margin"))
+def measure_avg_order_value(grid: DataFrame, default: float = 0.0, keys=REGION_MONTH) -> DataFrame:
+    return grid.select(*keys, F.coalesce(ratio("revenue", "lines"), F.lit(default)).alias("avg_order_value"))
 
 
-def measure_avg_order_value(grid: DataFrame, default: float = 0.0) -> DataFrame:
-    return grid.select("region", "year", "month",
-                       F.coalesce(ratio("revenue", "lines"), F.lit(default)).alias("avg_order_value"))
+def _others(keys) -> list[str]:
+    return [k for k in keys if k not in ("year", "month")]
 
 
-def _same_month_last_year(grid: DataFrame) -> DataFrame:
-    """Each row with the revenue of the same region and month one calendar year earlier."""
-    prev = grid.select(F.col("region").alias("_r"), (F.col("year") + 1).alias("_y"), F.col("month").alias("_m"),
-                       F.col("revenue").alias("_prev"))
-    cond = (grid["region"].eqNullSafe(prev["_r"]) & (grid["year"] == prev["_y"]) & (grid["month"] == prev["_m"]))
-    return grid.join(prev, cond, "left").drop("_r", "_y", "_m")
+def _same_month_last_year(grid: DataFrame, keys) -> DataFrame:
+    """Each row with the revenue of the same group and month one calendar year earlier."""
+    others = _others(keys)
+    prev = grid.select(*[F.col(k).alias(f"_k_{k}") for k in others], (F.col("year") + 1).alias("_y"),
+                       F.col("month").alias("_m"), F.col("revenue").alias("_prev"))
+    cond = (grid["year"] == prev["_y"]) & (grid["month"] == prev["_m"])
+    for k in others:
+        cond = cond & grid[k].eqNullSafe(prev[f"_k_{k}"])
+    return grid.join(prev, cond, "left").drop(*[f"_k_{k}" for k in others], "_y", "_m")
 
 
-def measure_yoy_growth(grid: DataFrame, default: float = 0.0) -> DataFrame:
+def measure_yoy_growth(grid: DataFrame, default: float = 0.0, keys=REGION_MONTH) -> DataFrame:
     """Growth on the same calendar month a year earlier (not the previous row)."""
-    j = _same_month_last_year(grid)
+    j = _same_month_last_year(grid, keys)
     growth = F.coalesce(ratio(F.col("revenue") - F.col("_prev"), "_prev"), F.lit(default))
-    return j.select("region", "year", "month", "revenue", growth.alias("yoy_growth"))
+    return j.select(*keys, "revenue", growth.alias("yoy_growth"))
 
 
-def measure_revenue_vs_target(grid: DataFrame, growth: float = 0.10, default: float = 0.0) -> DataFrame:
+def measure_revenue_vs_target(grid: DataFrame, growth: float = 0.10, default: float = 0.0,
+                              keys=REGION_MONTH) -> DataFrame:
     """Revenue over a target of last year's same-month revenue grown by ``growth``."""
-    j = _same_month_last_year(grid)
+    j = _same_month_last_year(grid, keys)
     target = F.col("_prev").cast("double") * F.lit(1 + growth)
     j = j.withColumn("target", target)
-    return j.select("region", "year", "month", "revenue", "target",
+    return j.select(*keys, "revenue", "target",
                     F.coalesce(ratio("revenue", "target"), F.lit(default)).alias("revenue_vs_target"))
 
 
-def measure_rolling_3m(grid: DataFrame, months: int = 3) -> DataFrame:
+def measure_rolling_3m(grid: DataFrame, months: int = 3, keys=REGION_MONTH) -> DataFrame:
     """Revenue summed over this and the previous ``months - 1`` calendar months (gaps add 0)."""
     idx = F.col("year") * 12 + F.col("month")
-    w = Window.partitionBy("region").orderBy(idx).rangeBetween(-(months - 1), 0)
-    return grid.select("region", "year", "month", F.sum("revenue").over(w).cast(MONEY).alias("rolling_3m_revenue"))
+    w = Window.partitionBy(*_others(keys)).orderBy(idx).rangeBetween(-(months - 1), 0)
+    return grid.select(*keys, F.sum("revenue").over(w).cast(MONEY).alias("rolling_3m_revenue"))

@@ -61,3 +61,13 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_by: Column | None = N
     if rank_by is None:
         return top
     return top.withColumn(rank_name, F.rank().over(Window.orderBy(rank_by.desc())).cast("int"))
+
+
+def assign_ids(df: DataFrame, order: list[Column | str], name: str = "id", prefix: str | None = None,
+               width: int = 10) -> DataFrame:
+    """Consecutive ids 1..n in ``order`` (a total order), optionally also as prefixed, zero-padded text."""
+    numbered = global_row_number(df, order, "_i").withColumn(name, (F.col("_i") + 1).cast("bigint")).drop("_i")
+    if prefix is None:
+        return numbered
+    return numbered.withColumn(f"{name}_code",
+                               F.concat(F.lit(prefix), F.lpad(F.col(name).cast("string"), width, "0")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import date_labels, date_parts, lit_date
@@ -34,6 +34,26 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42, slack: float =
     return keyed.orderBy("_h", key).limit(n).drop("_h")
 
 
+def sample_per_group(df: DataFrame, by: list[str], fraction: float, key: str, seed: int = 42) -> DataFrame:
+    """floor(fraction x size) rows of every group, chosen by a seeded hash of the key.
+
+    A distributed row number over (group, hash, key) and the group sizes
+    replace a per-group window, so one very large group is still split
+    across tasks.
+    """
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    numbered = global_row_number(df.withColumn("_h", h), [*[F.col(c) for c in by], F.col("_h"), F.col(key)], "_i")
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per group: offsets come from a running count over the (much smaller) group table
+    starts = sizes.select(*by, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"),
+                          F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction)))).alias("_k"))
+    cond = [numbered[c].eqNullSafe(starts[c]) for c in by]
+    j = numbered.join(starts, cond)
+    keep = (F.col("_i") - F.col("_start")) < F.col("_k")
+    return j.where(keep).select(*[numbered[c] for c in df.columns])
+
+
 def _primes_above(start: int, count: int) -> list[int]:
     primes, candidate = [], max(start + 1, 2)
     while len(primes) < count:

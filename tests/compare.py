@@ -45,7 +45,7 @@ def _close(a, b, rel):
         if a == "nan" or b == "nan":
             return a == b
         fa, fb = float(a), float(b)
-        return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-9) if rel else fa == fb
     if isinstance(a, Decimal) or isinstance(b, Decimal):
         return Decimal(str(a)) == Decimal(str(b))
     return a == b

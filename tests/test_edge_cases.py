@@ -184,3 +184,16 @@ def test_exact_half_up_rounding(spark):
                                "n decimal(12,2), d decimal(12,2)")
     out = [r[0] for r in df.select(div_half_up("n", "d", 2)).collect()]
     assert out == [Decimal("0.13"), Decimal("-0.13"), Decimal("0.67"), None]
+
+
+def test_measures_at_another_grouping(spark):
+    st = b.stores(spark, [("S1", "A", "North", "Express", 5, 1), ("S2", "B", "North", "Flagship", 5, 1)])
+    ln = b.lines(spark, [("T1", "2023-03-05", "S1", "C1", "P1", 1, 100, 10), ("T2", "2024-03-05", "S1", "C1", "P1", 1, 150, 30),
+                         ("T3", "2024-03-06", "S2", "C1", "P1", 1, 50, 5)])
+    sales_rows = ln.join(st.select("store_id", "store_type"), "store_id")
+    keys = ("store_type", "year", "month")
+    grid = measures.measure_grid(sales_rows, keys)
+    yoy = {(r.store_type, r.year): r.yoy_growth for r in measures.measure_yoy_growth(grid, keys=keys).collect()}
+    assert yoy == {("Express", 2023): 0.0, ("Express", 2024): 0.5, ("Flagship", 2024): 0.0}
+    margin = {(r.store_type, r.year): r.gp_margin for r in measures.measure_gp_margin(grid, keys=keys).collect()}
+    assert margin[("Express", 2024)] == 0.2

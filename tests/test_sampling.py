@@ -49,3 +49,22 @@ def test_enrich_sales_keeps_every_matched_line_once(spark, odd_dir):
     from shelfwise.plans import sales as jobs
     out = jobs.enrich_sales(spark, odd_dir)
     assert out.count() == out.select("transaction_id").distinct().count()
+
+
+def test_sample_per_group_takes_floor_share_of_each_group(spark):
+    # made-up rows: one group of 90 rows, one of 7, one of 3, and a NULL group of 5
+    rows = [("big", f"k{i}") for i in range(90)] + [("mid", f"m{i}") for i in range(7)] + \
+        [("small", f"s{i}") for i in range(3)] + [(None, f"n{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, key string")
+    out = sampling.sample_per_group(df, ["g"], 0.6, "key")
+    counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
+    assert counts == {"big": 54, "mid": 4, "small": 1, None: 3}
+    again = sampling.sample_per_group(df.repartition(5), ["g"], 0.6, "key")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_assign_ids_are_consecutive(spark):
+    from shelfwise.operators import ranking
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
+    out = [tuple(r) for r in ranking.assign_ids(df, ["k"], "id", "X", 4).orderBy("id").collect()]
+    assert out == [("a", 1, "X0001"), ("b", 2, "X0002"), ("c", 3, "X0003")]

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 MONTHS = tuple(range(2, 13))
 MONTH_COLS = tuple(f"m_{m}" for m in MONTHS)
 TREND_FEATURES = ("t",) + MONTH_COLS
@@ -103,7 +105,9 @@ def _attach(rows: DataFrame, coef: DataFrame, by: list[str]) -> DataFrame:
 def fit_revenue_trend(daily: DataFrame, alpha: float = 1.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Fitted ridge values for every row of the daily series."""
     by = list(by)
-    rows = daily.select(*by, "date", "t", F.col("revenue").cast("double").alias("revenue"), *month_indicators())
+    # the series feeds both the fit and the fitted values: materialise it once
+    rows = materialize(daily.select(*by, "date", "t", F.col("revenue").cast("double").alias("revenue"),
+                                    *month_indicators()))
     coef = fit_ridge(rows, alpha=alpha, by=tuple(by))
     j = _attach(rows, coef, by)
     return j.select(*by, "date", "t", "revenue", linear_prediction().alias("fitted"))
@@ -119,6 +123,8 @@ def forecast_revenue(daily: DataFrame, horizon: int = 90, band: float = 0.15, al
     predicted as if it were January.
     """
     by = list(by)
+    # the series feeds both the fit and the future rows: materialise it once
+    daily = materialize(daily.select(*by, "date", "t", "revenue"))
     rows = daily.select(*by, "date", "t", F.col("revenue").cast("double").alias("revenue"), *month_indicators())
     coef = fit_ridge(rows, alpha=alpha, by=tuple(by))
     feats = seasonal_features(daily, horizon, tuple(by)).where("is_future")

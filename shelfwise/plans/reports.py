@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.ml import churn
 from shelfwise.operators import customers, inventory, sales, timeseries, topk
 from shelfwise.operators import reports as ops
 from shelfwise.plans import models
@@ -66,10 +67,15 @@ def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None
     inv = materialize(t.inventory())
     stores, products, cust = t.stores(), t.products(), t.customers()
     if churn_scores_path is None:
-        scores = models.churn_scores_job(spark, data_dir)
+        # fit the churn model here and keep its RFM scores for the customer tables
+        model, rfm = models.train(spark, data_dir)
+        scores_path = fresh_path(spark, "churn_scores")
+        churn.score_churn(model, rfm).write.mode("overwrite").parquet(scores_path)
+        model.release()
+        scores = spark.read.parquet(scores_path)
     else:
         scores = spark.read.parquet(churn_scores_path)
-    rfm = customers.rfm_scores(lines)
+        rfm = materialize(customers.rfm_scores(lines))
     intel = customers.customer_intelligence(rfm, scores, cust)
     kpis = ops.executive_kpis(lines, year)
     tables = {

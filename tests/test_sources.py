@@ -93,3 +93,20 @@ def test_refresh_equals_batch_with_late_file_and_rerun(spark, small_dir):
     batch = lines.groupBy("date", "store_id").agg(F.sum("total_revenue").cast("decimal(22,2)").alias("revenue"),
                                                   F.count(F.lit(1)).alias("lines"))
     assert first > 0 and _same(result.select(*batch.columns), batch)
+
+
+def test_report_tables_manifest_matches_the_reports(spark, small_dir):
+    from shelfwise.plans import inventory as inv_jobs
+    from shelfwise.plans import rankings, reports, trends
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "report")
+    manifest = {r.table_name: r.row_count for r in reports.report_tables_job(spark, small_dir, out).collect()}
+    assert len(manifest) == 10
+    assert manifest["executive_kpis"] == 6
+    assert manifest["regional_performance"] == reports.regional_performance(spark, small_dir).count()
+    assert manifest["monthly_kpis"] == trends.monthly_kpis(spark, small_dir).count()
+    assert manifest["product_ranking"] == rankings.product_ranking(spark, small_dir).count()
+    assert manifest["inventory_status_counts"] == 1
+    assert manifest["top_inventory_alerts"] == inv_jobs.top_inventory_alerts(spark, small_dir).count()
+    assert manifest["top_at_risk_customers"] <= 20
+    for name, count in manifest.items():
+        assert spark.read.parquet(f"{out}/{name}").count() == count

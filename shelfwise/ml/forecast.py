@@ -5,7 +5,7 @@ prediction interval.
 The ridge fit never gathers a series: each group's normal equations are
 built from sums of products with one Spark aggregation (per ``by`` group),
 and only those 13 x 13 statistics reach a small pandas function that solves
-them.  Forecast rows are generated per group with ``sequence``.
+them (for a single series, the one row of statistics is solved directly).  Forecast rows are generated per group with ``sequence``.
 """
 
 from __future__ import annotations
@@ -79,12 +79,15 @@ def fit_ridge(df: DataFrame, target: str = "revenue", features: tuple[str, ...]
     y = F.col(target).cast("double")
     sums = [F.sum(cols[i] * cols[j]).alias(f"_xx{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
     sums += [F.sum(cols[i] * y).alias(f"_xy{i}") for i in range(len(cols))]
-    keys = by or ["_g"]
-    stats = (df.groupBy(*by).agg(*sums) if by else df.agg(*sums).withColumn("_g", F.lit(0)))
+    if not by:
+        # a single series: its statistics are one row of model parameters, solved where they land
+        row = df.agg(*sums).first()
+        solved = _solve(alpha, features, [])(pd.DataFrame([row.asDict()]))
+        return df.sparkSession.createDataFrame(solved)
+    stats = df.groupBy(*by).agg(*sums)
     key_types = dict(stats.dtypes)
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + ["b double"] + [f"w_{c} double" for c in features])
-    coef = stats.groupBy(*keys).applyInPandas(_solve(alpha, features, keys), schema)
-    return coef.drop("_g") if not by else coef
+    schema = ", ".join([f"{k} {key_types[k]}" for k in by] + ["b double"] + [f"w_{c} double" for c in features])
+    return stats.groupBy(*by).applyInPandas(_solve(alpha, features, by), schema)
 
 
 def linear_prediction(coef_prefix: str = "w_", features: tuple[str, ...] = TREND_FEATURES) -> Column:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement that defines the result of job ``name`` over the raw tables."""
     return resources.files("shelfwise.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     folder = resources.files("shelfwise.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

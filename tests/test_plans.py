@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.plans import reference_sql_names
+from shelfwise.plans import result_sql_names
 from tests.jobs import job_by_name
 
 
@@ -10,7 +10,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_no_python_and_no_cartesian(spark, small_dir, name):
     df = job_by_name(name)(spark, small_dir)
     plan = _plan(df)

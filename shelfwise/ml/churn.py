@@ -94,10 +94,13 @@ def train_churn_model(labelled: DataFrame, features=FEATURES, trees: int = 100,
                       seed: int = 42) -> ChurnModel:
     """Fits a class-weighted random forest on the training split of standardised features.
 
-    ``labelled`` has label, split and the feature columns.  Class weights are
-    n / (2 x class count) over the training rows.
+    ``labelled`` has label, split and the feature columns.  A missing feature
+    value (such as the spend of a buyer whose lines all lack revenue) enters
+    the model as 0.  Class weights are n / (2 x class count) over the
+    training rows.
     """
-    prepared = standardize(labelled.withColumn("is_train", F.col("split") == "train"), features)
+    filled = labelled.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in features})
+    prepared = standardize(filled.withColumn("is_train", F.col("split") == "train"), features)
     zcols = [f"z_{c}" for c in features]
     counts = prepared.where("is_train").groupBy("label").agg(F.count(F.lit(1)).alias("_cc"))
     total = counts.agg(F.sum("_cc")).scalar()

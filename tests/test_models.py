@@ -163,3 +163,11 @@ def test_seasonal_features_continue_the_index(spark, small_dir):
     assert len(fut) == 90 and fut["t"].min() == len(hist)
     jan = out[[d.month == 1 for d in out["date"]]]
     assert (jan[[f"m_{m}" for m in range(2, 13)]].sum(axis=1) == 0).all()
+
+
+def test_churn_model_trains_on_dirty_tables(spark, odd_dir):
+    model, _ = models.train(spark, odd_dir)
+    auc = churn.held_out_auc(model).first()
+    assert auc.auc >= 0.95
+    scores = churn.score_churn(model)
+    assert scores.where(F.col("churn_risk_label").isNull()).count() == 0

@@ -85,3 +85,24 @@ def measure_rolling_3m(grid: DataFrame, months: int = 3, keys=REGION_MONTH) -> D
     idx = F.col("year") * 12 + F.col("month")
     w = Window.partitionBy(*_others(keys)).orderBy(idx).rangeBetween(-(months - 1), 0)
     return grid.select(*keys, F.sum("revenue").over(w).cast(MONEY).alias("rolling_3m_revenue"))
+
+
+def measure_rolling_3m_daily(daily: DataFrame, months: int = 3, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per date: revenue summed over the ``months`` calendar months ending on that date.
+
+    The window of a date d is (add_months(d, -months), d].  Its length
+    varies with the calendar, so instead of a frame this is a range join
+    made equi on month buckets: each day is matched only with days of its
+    own and the ``months`` previous calendar months (at most about 31 x
+    (months + 1) rows), then filtered to the exact window.
+    """
+    by = list(by)
+    month_idx = F.year("date") * 12 + F.month("date")
+    days = daily.select(*by, "date", "revenue").withColumn("_m", month_idx)
+    spread = days.select(*[F.col(c).alias(f"_s_{c}") for c in by], F.col("date").alias("_sd"),
+                         F.col("revenue").alias("_sr"),
+                         F.explode(F.sequence(F.col("_m"), F.col("_m") + months)).alias("_m"))
+    cond = [days["_m"] == spread["_m"]] + [days[c].eqNullSafe(spread[f"_s_{c}"]) for c in by]
+    j = days.join(spread, cond).where((F.col("_sd") > F.add_months("date", -months)) & (F.col("_sd") <= F.col("date")))
+    return j.groupBy(*[days[c] for c in by], days["date"]).agg(
+        F.sum("_sr").cast(MONEY).alias("rolling_3m_revenue"))

@@ -197,3 +197,13 @@ def test_measures_at_another_grouping(spark):
     assert yoy == {("Express", 2023): 0.0, ("Express", 2024): 0.5, ("Flagship", 2024): 0.0}
     margin = {(r.store_type, r.year): r.gp_margin for r in measures.measure_gp_margin(grid, keys=keys).collect()}
     assert margin[("Express", 2024)] == 0.2
+
+
+def test_rolling_three_months_at_day_grain(spark):
+    daily = spark.createDataFrame(
+        [(b.d("2024-01-31"), Decimal("10")), (b.d("2024-02-29"), Decimal("20")), (b.d("2024-04-30"), Decimal("40")),
+         (b.d("2024-05-01"), Decimal("80"))], "date date, revenue decimal(12,2)")
+    out = {r.date.isoformat(): r.rolling_3m_revenue for r in measures.measure_rolling_3m_daily(daily).collect()}
+    # windows: (2023-10-31, 01-31], (2023-11-29, 02-29], (01-30, 04-30], (02-01, 05-01]
+    assert out == {"2024-01-31": Decimal("10.00"), "2024-02-29": Decimal("30.00"),
+                   "2024-04-30": Decimal("70.00"), "2024-05-01": Decimal("140.00")}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators import common, sales, sampling
+from shelfwise.operators import common, sampling
 from shelfwise.plans import loading
 from tests import builders as b
 

@@ -110,3 +110,16 @@ def test_report_tables_manifest_matches_the_reports(spark, small_dir):
     assert manifest["top_at_risk_customers"] <= 20
     for name, count in manifest.items():
         assert spark.read.parquet(f"{out}/{name}").count() == count
+
+
+def test_loaded_tables_skip_deduplication_and_give_the_same_reports(spark, odd_dir):
+    from shelfwise.operators import sales as ops
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "star")
+    loader.load_star_schema(spark, odd_dir, out)
+    clean = StarTables(spark, out, deduplicated=True)
+    raw = StarTables(spark, odd_dir)
+    cols = ("date", "store_id", "customer_id", "total_revenue", "total_cost", "gross_profit")
+    plan = clean.lines(*cols)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert _same(ops.monthly_revenue(clean.lines(*cols), clean.stores()),
+                 ops.monthly_revenue(raw.lines(*cols), raw.stores()))

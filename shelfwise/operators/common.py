@@ -57,17 +57,22 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     return [r[key] for r in counts.where(F.col("count") >= share * total).collect()]
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None) -> DataFrame:
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None, salts: int = 64,
+                   salt_by: str | None = None) -> DataFrame:
     """Inner join of facts to a large dimension that is unique on ``key``, safe for hot keys.
 
-    Facts of the hot keys meet the (few) matching dimension rows through a
-    broadcast join, so no single task receives all of a hot key's facts;
-    the remaining facts take the ordinary shuffle join.
+    Facts of a hot key get a salt from a hash of ``salt_by`` (a fact column,
+    by default the first one), and the hot key's dimension row is repeated
+    once per salt, so the join on (key, salt) spreads a hot key over
+    ``salts`` tasks.  Other keys keep salt 0.  The facts are read once.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(dim, key)
+    spread_col = salt_by or facts.columns[0]
     is_hot = F.col(key).isin(*hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
-    rest = facts.where(~is_hot).join(dim.where(~is_hot), key)
-    return hot_part.unionByName(rest)
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_col)), F.lit(salts)))
+                              .otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    replicated = dim.withColumn("_salt", F.explode(copies))
+    return salted.join(replicated, [key, "_salt"]).drop("_salt")

@@ -22,9 +22,9 @@ def enrich_sales(lines: DataFrame, stores: DataFrame, products: DataFrame,
     """Inner star join of lines to store, product and customer attributes.
 
     Stores and products are bounded and join by broadcast; the customer
-    dimension grows with the data and joins by shuffle, with the busiest
-    accounts (such as a shared walk-in account) split off into a broadcast
-    join so no task receives all of their lines.  ``hot_customers`` lists
+    dimension grows with the data and joins by shuffle, with the lines of
+    the busiest accounts (such as a shared walk-in account) salted over many
+    tasks so no task receives all of their lines.  ``hot_customers`` lists
     those accounts; by default they are estimated from a sample of ``lines``.
     """
     s = stores.select("store_id", "region", "store_type", F.col("city").alias("store_city"))
@@ -33,7 +33,7 @@ def enrich_sales(lines: DataFrame, stores: DataFrame, products: DataFrame,
     base = (lines.select("transaction_id", "date", "store_id", "customer_id", "product_id", "quantity",
                          "total_revenue", "gross_profit")
             .join(s, "store_id").join(p, "product_id"))
-    return (join_dimension(base, c, "customer_id", hot_customers)
+    return (join_dimension(base, c, "customer_id", hot_customers, salt_by="transaction_id")
             .select("transaction_id", "date", "store_id", "customer_id", "product_id", "quantity",
                     "total_revenue", "gross_profit", "region", "store_type", "store_city", "category",
                     "subcategory", "brand", "list_price", "loyalty_tier"))

@@ -48,19 +48,28 @@ def measure_avg_order_value(grid: DataFrame, default: float = 0.0, keys=REGION_M
     return grid.select(*keys, F.coalesce(ratio("revenue", "lines"), F.lit(default)).alias("avg_order_value"))
 
 
+PERIODS = ("month", "quarter")
+
+
 def _others(keys) -> list[str]:
-    return [k for k in keys if k not in ("year", "month")]
+    return [k for k in keys if k != "year" and k not in PERIODS]
 
 
 def _same_month_last_year(grid: DataFrame, keys) -> DataFrame:
-    """Each row with the revenue of the same group and month one calendar year earlier."""
+    """Each row with the revenue of the same group and period one calendar year earlier.
+
+    The period is the month or quarter key when present, else the whole year.
+    """
     others = _others(keys)
-    prev = grid.select(*[F.col(k).alias(f"_k_{k}") for k in others], (F.col("year") + 1).alias("_y"),
-                       F.col("month").alias("_m"), F.col("revenue").alias("_prev"))
-    cond = (grid["year"] == prev["_y"]) & (grid["month"] == prev["_m"])
+    periods = [k for k in keys if k in PERIODS]
+    prev = grid.select(*[F.col(k).alias(f"_k_{k}") for k in others + periods], (F.col("year") + 1).alias("_y"),
+                       F.col("revenue").alias("_prev"))
+    cond = grid["year"] == prev["_y"]
     for k in others:
         cond = cond & grid[k].eqNullSafe(prev[f"_k_{k}"])
-    return grid.join(prev, cond, "left").drop(*[f"_k_{k}" for k in others], "_y", "_m")
+    for k in periods:
+        cond = cond & (grid[k] == prev[f"_k_{k}"])
+    return grid.join(prev, cond, "left").drop(*[f"_k_{k}" for k in others + periods], "_y")
 
 
 def measure_yoy_growth(grid: DataFrame, default: float = 0.0, keys=REGION_MONTH) -> DataFrame:

@@ -207,3 +207,16 @@ def test_rolling_three_months_at_day_grain(spark):
     # windows: (2023-10-31, 01-31], (2023-11-29, 02-29], (01-30, 04-30], (02-01, 05-01]
     assert out == {"2024-01-31": Decimal("10.00"), "2024-02-29": Decimal("30.00"),
                    "2024-04-30": Decimal("70.00"), "2024-05-01": Decimal("140.00")}
+
+
+def test_yoy_growth_at_quarter_and_year_grain(spark):
+    st = b.stores(spark, [("S1", "A", "North", "Express", 5, 1)])
+    ln = b.lines(spark, [("T1", "2023-02-05", "S1", "C1", "P1", 1, 100), ("T2", "2024-03-05", "S1", "C1", "P1", 1, 150),
+                         ("T3", "2024-07-01", "S1", "C1", "P1", 1, 50)]).join(st.select("store_id", "region"), "store_id")
+    q_keys = ("region", "year", "quarter")
+    q = {(r.year, r.quarter): r.yoy_growth
+         for r in measures.measure_yoy_growth(measures.measure_grid(ln, q_keys), keys=q_keys).collect()}
+    assert q == {(2023, 1): 0.0, (2024, 1): 0.5, (2024, 3): 0.0}
+    y_keys = ("region", "year")
+    y = {r.year: r.yoy_growth for r in measures.measure_yoy_growth(measures.measure_grid(ln, y_keys), keys=y_keys).collect()}
+    assert y == {2023: 0.0, 2024: 1.0}

@@ -9,10 +9,15 @@ equal length.
 
 from __future__ import annotations
 
+import array
+import functools
 import heapq
+import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,34 +29,51 @@ from shelfwise.llm.common import broadcast_if_small, in_parts
 from shelfwise.session import materialize
 
 # Chunks between white space whose ids a task remembers.
-CACHE = 300_000
+CACHE = 700_000
 # Documents of one length that are ranked in one task, about.
 RANKED_TOGETHER = 200_000
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, remembering the ids of chunks seen before.
+# Next to other punctuation, a full stop or comma can belong to a longer token.
+JOINED_MARKS = re.compile(r"[.,](?:[^\w\s]|_)|(?:[^\w\s]|_)[.,]")
 
-    Right for tokenizers that never join characters across a space or line
-    break and drop both.
+
+class ChunkEncoder(dict):
+    """Maps a chunk of text to its ids as bytes, and remembers the chunks seen first.
+
+    Right for tokenizers that lower-case, never join characters across white
+    space, and split words from punctuation.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, as little-endian 32-bit numbers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHE:
-            self.known = {"": b""}
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in
-                                         self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        known = self.known
-        return [np.frombuffer(b"".join([known[c] for c in chunks]), "<u4") for chunks in split]
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = array.array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        found = ids.tobytes()
+        if len(self) < CACHE:
+            self[chunk] = found
+        return found
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text, as little-endian 32-bit numbers."""
+        text = text or ""
+        lower = text.lower()
+        if "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
+            text = lower
+        if not JOINED_MARKS.search(text):
+            text = text.replace(",", " , ").replace(".", " . ")
+        # Cut where no token can reach across, so that few chunks differ.
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
+
+
+@functools.cache
+def encoder(tokenizer_file: str) -> ChunkEncoder:
+    """The encoder of this worker process, shared by its tasks."""
+    return ChunkEncoder(tokenizer_file)
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -122,14 +144,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
     ``tokenizer_file`` must be readable on every executor.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(tokenizer_file)
+        encode = encoder(tokenizer_file).encode
         end = np.array([end_id], "<u4")
         for frame in frames:
             names = iter(frame["doc_id"])
             for texts in in_parts(frame["text"]):
                 rows = []
-                for ids in encoder.encode(texts):
-                    name, ids = next(names), np.concatenate([ids, end])
+                for text in texts:
+                    name, ids = next(names), np.concatenate([encode(text), end])
                     for start in range(0, len(ids), size):
                         piece = ids[start:start + size]
                         rows.append((name, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),

@@ -86,13 +86,23 @@ class Words:
             total += weight * np.bincount(owner, profile[gram], len(self.words))
         return total / self.scale
 
-    def profile(self, i: int) -> np.ndarray:
-        """One word as a vector over all subsequences."""
-        out = np.zeros(LETTERS ** 3)
+    def profile(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """One word as a sparse vector: its subsequences and their weights."""
+        grams, weights = [], []
         for owner, gram, weight in self.parts:
             at = slice(*np.searchsorted(owner, [i, i + 1]))
-            np.add.at(out, gram[at], weight / self.scale[i])
-        return out
+            grams.append(gram[at])
+            weights.append(np.full(len(gram[at]), weight / self.scale[i]))
+        grams, place = np.unique(np.concatenate(grams), return_inverse=True)
+        return grams, np.bincount(place, np.concatenate(weights), len(grams))
+
+
+def dense(*profiles: tuple[np.ndarray, np.ndarray], shares: np.ndarray | None = None) -> np.ndarray:
+    """The sum of sparse vectors, each times its share, over all subsequences."""
+    out = np.zeros(LETTERS ** 3)
+    for k, (grams, weights) in enumerate(profiles):
+        out[grams] += weights * (1.0 if shares is None else shares[k])
+    return out
 
 
 @dataclasses.dataclass(frozen=True)
@@ -185,21 +195,21 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 300, penalty: float
     best = [int(i) for i in np.argsort(-evidence, kind="stable")[:4 * landmarks] if a[i] > 5 * b[i]]
     candidates = Words([vocabulary[i] for i in best], alphabet)
     chosen: list[str] = []
-    profiles: list[np.ndarray] = []
+    profiles: list[tuple[np.ndarray, np.ndarray]] = []
     closest = np.zeros(len(best))
     for i, word in enumerate(candidates.words):
         if closest[i] < 0.8 and len(chosen) < landmarks // 2:
             chosen.append(word)
             profiles.append(candidates.profile(i))
-            closest = np.maximum(closest, candidates.dot(profiles[-1]))
+            closest = np.maximum(closest, candidates.dot(dense(profiles[-1])))
     if not chosen:
         return prior
     disguised = sorted({v for w in chosen[:30] for v in disguises(w)} - set(vocabulary))
-    near = np.where(b > 0, everything.dot(np.sum(profiles, axis=0)), -1)
+    near = np.where(b > 0, everything.dot(dense(*profiles)), -1)
     profiles += [everything.profile(int(i)) for i in np.argsort(-near, kind="stable")[:len(chosen)] if b[i] > 0]
-    basis = np.array(profiles)
-    used = np.flatnonzero(basis.any(0))
-    values, vectors = np.linalg.eigh(basis[:, used] @ basis[:, used].T)
+    used = np.unique(np.concatenate([grams for grams, _ in profiles]))
+    basis = np.array([dense(p)[used] for p in profiles])
+    values, vectors = np.linalg.eigh(basis @ basis.T)
     good = values > 1e-6 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
 
@@ -213,11 +223,11 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 300, penalty: float
         guilty = Counter(i for i, label in zip(worst, y) if label)
         clean.update(i for i, label in zip(worst, y) if not label)
         rows = Words([vocabulary[i] for i in guilty] + disguised + [vocabulary[i] for i in sorted(clean)], alphabet)
-        features = np.column_stack([rows.dot(p) for p in profiles]) @ whiten
+        features = np.column_stack([rows.dot(dense(p)) for p in profiles]) @ whiten
         share = np.concatenate([np.minimum(np.fromiter(guilty.values(), float), 20), np.full(len(disguised), 0.3), np.ones(len(clean))])
         signs = np.concatenate([np.ones(len(guilty) + len(disguised)), -np.ones(len(clean))])
         w = _solve(features, signs, share, penalty)
-        weights = (whiten @ w[:-1]) @ basis
+        weights = dense(*profiles, shares=whiten @ w[:-1])
         margin = everything.dot(weights) + w[-1]
     slope, offset = _sigmoid(np.array([margin[m].max() for m in members]), y)
     return ToxicityModel(alphabet, weights, float(w[-1]), slope, offset)

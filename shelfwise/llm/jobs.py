@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (embedding_dedup, exact_dedup, language_id, packing, simhash_dedup, source_mixing, toxicity,
-                           url_filter)
+from shelfwise.llm import (embedding_dedup, exact_dedup, language_id, lm_scoring, packing, simhash_dedup, source_mixing,
+                           toxicity, url_filter)
 
 # Rules for web pages: host, beginning of the path, verdict.
 URL_RULES = [
@@ -78,3 +78,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates."""
     return simhash_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fluency of every document under a three-word model of the whole corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return lm_scoring.score(docs, lm_scoring.train(docs))

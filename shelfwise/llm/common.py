@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
@@ -22,6 +22,16 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hands Python workers at most ``rows`` texts at once, where the session doesn't say otherwise.
+
+    Texts are far larger than the short rows that Spark's default of 10,000 is meant for.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def unit_interval(*columns: Column | str) -> Column:
     """A repeatable number in [0, 1) drawn from the hash of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import unit_interval
+from shelfwise.llm.common import in_parts, text_batches, unit_interval
 
 UNDETERMINED = "und"
 
@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 ORDER = 3
 LEAD = b"\n" * ORDER
 # Bytes coded at once; bounds the memory of a task whatever the text length.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 @dataclasses.dataclass(frozen=True)
@@ -98,6 +98,7 @@ def train(labelled: DataFrame, per_language: int = 500, max_contexts: int = 6000
     ``max_contexts`` most frequent contexts of full length.  If no row has both
     a language and a text, the model knows no language.
     """
+    text_batches(labelled.sparkSession)
     counts = (training_sample(labelled, per_language).mapInPandas(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:
@@ -188,6 +189,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
     null or has no letter, or any text if the model knows no language, gets language ``und``, score 0 and null bits.
     Existing columns of these names are replaced; all rows are kept.
     """
+    text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
@@ -199,13 +201,13 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
             out["lang_pred"] = out["lang_pred"].astype(object)
             some = batch.notna().to_numpy()
             if some.any() and model.languages:
-                raw = [t.encode() for t in batch[some]]
-                bits = model.code_lengths(raw)
+                sizes = np.array([len(t.encode()) for t in batch[some]])
+                bits = np.concatenate([model.code_lengths([t.encode() for t in part]) for part in in_parts(batch[some])])
                 best = bits.argmin(1)
                 least = bits.min(1)
                 out.loc[some, "lang_pred"] = names[best]
                 out.loc[some, "score"] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-                out.loc[some, "bits_per_byte"] = least / [len(t) for t in raw]
+                out.loc[some, "bits_per_byte"] = least / sizes
             yield out
 
     text = F.col(text) if isinstance(text, str) else text

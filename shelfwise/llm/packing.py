@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.common import broadcast_if_small, in_parts
+from shelfwise.llm.common import broadcast_if_small, in_parts, text_batches
 from shelfwise.session import materialize
 
 # Chunks between white space whose ids a task remembers.
-CACHE = 700_000
+CACHE = 250_000
 # Documents of one length that are ranked in one task, about.
 RANKED_TOGETHER = 200_000
 
@@ -159,6 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+    text_batches(docs.sparkSession)
     pieces = materialize(docs.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids))
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

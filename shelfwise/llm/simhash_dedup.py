@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import broadcast_if_small, connected_components
+from shelfwise.llm.common import broadcast_if_small, connected_components, text_batches
 from shelfwise.llm.linking import comparison_blocks, spanning_links
 from shelfwise.session import materialize
 
@@ -127,6 +127,7 @@ def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     def sketch(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(fingerprint(t, words)) for t in texts], dtype="int64")
 
+    text_batches(docs.sparkSession)
     rows = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("print")))
     distinct = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("first")))
     ways = candidate_keys(max_bits)

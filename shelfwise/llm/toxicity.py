@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import in_parts, unit_interval
+from shelfwise.llm.common import in_parts, text_batches, unit_interval
 
 # Letters a subsequence spans at most, and the weight each spanned letter costs.
 SPAN = 6
@@ -247,18 +247,20 @@ def _sigmoid(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(labelled: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> ToxicityModel:
-    """Trains on rows (text, toxic) with toxic 0 or 1; other rows teach nothing.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> ToxicityModel:
+    """Trains on documents (doc_id, text) with labels (doc_id, toxic) of 0 or 1; other labels teach nothing.
 
-    Without toxic texts to learn from, every text gets the same score.
-
-    The machine is fitted on the driver, on about ``per_class`` texts of each
-    class of at most ``max_chars`` characters, picked by the hash of the text.
+    The machine is fitted on the driver, on about ``per_class`` documents of
+    each class, picked by the hash of their ids before any text is read, and of
+    those on texts of at most ``max_chars`` characters.  Without toxic texts to
+    learn from, every text gets the same score.
     """
-    known = labelled.where(f"toxic in (0, 1) and text is not null and length(text) <= {max_chars}").select("text", "toxic")
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
-    sample = known.where(unit_interval("text") < share).toPandas().sort_values(["toxic", "text"])
+    picked = known.where(unit_interval("doc_id") < share)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text") <= max_chars)
+              .select("text", "toxic").toPandas().sort_values(["toxic", "text"]))
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 
@@ -268,6 +270,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: Column | str = "text") ->
     A null or empty text scores as one without any word that matters.  All rows
     stay; an existing column of that name is replaced.
     """
+    text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

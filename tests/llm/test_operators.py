@@ -232,7 +232,8 @@ def test_toxic_texts(spark):
             for _ in range(2):
                 words.insert(rng.randrange(60), rng.choice(["dumbo", "moron", "lousepig", "creepazoid"]))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows[:400], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows[:400], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     extra = [(900, None, 0), (901, "", 0), (902, "the m.o.r.o.n thing", 1), (903, "the c r e e p a z o i d", 1), (904, "lousepiig the", 1)]
     got = toxicity.score(spark.createDataFrame(rows[400:] + extra, "doc_id long, text string, toxic int"), model).collect()
     assert np.mean([(r.score >= 0.7) == bool(r.toxic) for r in got]) > 0.97
@@ -266,6 +267,6 @@ def test_empty_tables(nothing, spark):
                simhash_dedup.drop_near_duplicates(nothing), source_mixing.mix(nothing), packing.pack_documents(nothing, path),
                embedding_dedup.near_duplicate_vectors(vectors), chat_format.conversation_digests(chat_format.training_examples(turns)),
                language_id.predict(nothing, language_id.train(nothing)), lm_scoring.score(nothing, lm_scoring.train(nothing)),
-               toxicity.score(nothing, toxicity.train(nothing.withColumn("toxic", F.lit(1))))]
+               toxicity.score(nothing, toxicity.train(nothing, nothing.withColumn("toxic", F.lit(1))))]
     assert [r.count() for r in results] == [0] * len(results)
     assert url_filter.judge_urls(urls, rules).collect()[0].verdict == "allow"

@@ -70,9 +70,7 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key: str, trees: in
     """Grows the forest; returns its nodes and the per-tree sample size psi.
 
     Tree k samples the psi rows with the smallest seeded hash of (key, k).
-    A hash pre-filter keeps about four times psi candidates per tree, so the
-    per-tree ranking never sees more than a few hundred rows; if a tree is
-    left short the filter is dropped and every row competes.
+    All rows compete: the series has one row a day.
     """
     n = df.count()
     psi = min(sample_size, n)
@@ -80,15 +78,7 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key: str, trees: in
     rows = df.select(F.col(key).alias("_key"), *features)
     pairs = (rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
              .withColumn("_h", F.xxhash64(F.col("_key"), F.col("_tree"), F.lit(seed))))
-    scale = 1 << 20
-    keep = min(scale, math.ceil(4 * psi * scale / max(n, 1)))
-    candidates = pairs.where(F.pmod(F.col("_h"), F.lit(scale)) < keep) if keep < scale else pairs
-    if keep < scale:
-        short = candidates.groupBy("_tree").count().where(F.col("count") < psi).limit(1).count()
-        fewer = candidates.select("_tree").distinct().count() < trees
-        if short or fewer:
-            candidates = pairs
-    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("_tree").orderBy("_h", "_key")))
+    ranked = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("_tree").orderBy("_h", "_key")))
     sample = ranked.where(F.col("_r") <= psi).drop("_r", "_h")
     nodes = sample.groupBy("_tree").applyInPandas(_grower(features, seed, height), NODE_SCHEMA)
     return nodes, psi

@@ -319,11 +319,10 @@ def avg_churn_probability(scored: DataFrame) -> DataFrame:
 
 
 def measure_high_risk_customers(scored: DataFrame) -> DataFrame:
-    """Distinct High Risk customers and distinct scored customers per loyalty tier."""
+    """High Risk customers and scored customers per loyalty tier, from one row per customer."""
     return scored.groupBy("loyalty_tier").agg(
-        F.count_distinct(F.when(F.col("churn_risk_label") == "High Risk", F.col("customer_id")))
-        .alias("high_risk_customers"),
-        F.count_distinct("customer_id").alias("scored"))
+        F.count_if((F.col("churn_risk_label") == "High Risk") & F.col("customer_id").isNotNull()).alias("high_risk_customers"),
+        F.count("customer_id").alias("scored"))
 
 
 def revenue_at_risk(lines: DataFrame, scored: DataFrame, as_of="2024-12-31", months: int = 12) -> DataFrame:

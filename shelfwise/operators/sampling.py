@@ -12,25 +12,22 @@ from shelfwise.functions.columns import date_labels, date_parts, lit_date
 from shelfwise.operators.ranking import global_row_number
 
 
-def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42, slack: float = 1.2) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement: the n smallest seeded hashes of the key.
 
-    The hash is uniform, so keeping hashes below the (slack x n / rows)
-    fraction of its range leaves about slack x n candidates; the exact
-    top-n then runs on those few rows instead of gathering n rows from
-    every partition.  If the cut leaves fewer than n rows (or n covers most
-    rows) every row competes.  The choice depends only on the key values and
-    the seed, never on partitioning.
+    Rows are counted per range of the hash first.  Only the ranges that hold the
+    n smallest are sorted, so no task gathers more than it must.  The choice
+    depends only on the key values and the seed, never on partitioning.
     """
-    h = F.xxhash64(F.col(key), F.lit(seed))
-    keyed = df.withColumn("_h", h)
-    rows = df.count()
-    if rows and n * slack < rows:
-        span = 2.0 ** 64
-        cut = int(-2 ** 63 + span * (n * slack / rows))
-        candidates = keyed.where(F.col("_h") < F.lit(cut))
-        if candidates.count() >= n:
-            keyed = candidates
+    keyed = df.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed)))
+    part = F.shiftright("_h", 48)
+    total, last = 0, None
+    for row in sorted(keyed.groupBy(part.alias("part")).count().collect()):
+        total, last = total + row["count"], row["part"]
+        if total >= n:
+            break
+    if last is not None:
+        keyed = keyed.where(part <= last)
     return keyed.orderBy("_h", key).limit(n).drop("_h")
 
 
@@ -88,7 +85,7 @@ def store_assortment_sample(stores: DataFrame, products: DataFrame, fraction: fl
     picks = (stores.select("store_id", a.alias("_a"), b.alias("_b"))
              .select("store_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), "_a", "_b")
              .select("store_id", F.pmod(F.col("_a") * F.col("_i") + F.col("_b"), F.lit(p)).alias("_pos")))
-    return picks.join(F.broadcast(numbered), "_pos").select("store_id", "product_id")
+    return picks.join(numbered, "_pos").select("store_id", "product_id")
 
 
 def calendar(spark: SparkSession, start, end) -> DataFrame:

@@ -27,19 +27,31 @@ def stratified_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed
     return churn.stratified_split(feats, "label", "customer_id", test, seed).select("customer_id", "label", "split")
 
 
-def train(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[churn.ChurnModel, DataFrame]:
-    """Fits the churn forest; returns the fitted model and the RFM scores it used."""
+def train(spark: SparkSession, data_dir: str, seed: int = 42,
+          lines: DataFrame | None = None) -> tuple[churn.ChurnModel, DataFrame]:
+    """Fits the churn forest; returns the fitted model and the RFM scores it used.
+
+    ``lines`` are distinct sales lines that the caller has read already.
+    """
     t = StarTables(spark, data_dir)
-    rfm = materialize(customers.rfm_scores(t.lines("date", "customer_id", "total_revenue")))
+    if lines is None:
+        lines = t.lines("date", "customer_id", "total_revenue")
+    rfm = materialize(customers.rfm_scores(lines))
     labelled = churn.stratified_split(churn.churn_features(rfm, t.customers()), seed=seed)
     return churn.train_churn_model(labelled, seed=seed), rfm
 
 
 def churn_scores_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Trains the churn model, writes the churn_scores table and returns it read back."""
+    """Trains the churn model, writes the churn_scores table and returns it read back.
+
+    The model's quality is saved beside the scores: ``<path>-auc`` has the ROC
+    AUC on held-out customers, ``<path>-importance`` the weight of each feature.
+    """
     model, rfm = train(spark, data_dir)
     path = output_path or fresh_path(spark, "churn_scores")
     churn.score_churn(model, rfm).write.mode("overwrite").parquet(path)
+    churn.held_out_auc(model).write.mode("overwrite").parquet(f"{path}-auc")
+    churn.feature_importance(model).write.mode("overwrite").parquet(f"{path}-importance")
     model.release()
     return spark.read.parquet(path)
 

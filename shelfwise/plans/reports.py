@@ -56,19 +56,20 @@ def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None
                       churn_scores_path: str | None = None) -> DataFrame:
     """Writes the ten tables of the yearly management report and returns (table_name, row_count).
 
-    The de-duplicated lines and inventory are checkpointed once and every
-    table is computed from them.  The two customer tables read the scores
+    The de-duplicated lines are read once and shared as Parquet; every table
+    and the churn model are computed from them.  The two customer tables read the scores
     written by the churn job (run first when no path is given).
     """
     out = output_dir or fresh_path(spark, "report_tables")
     t = StarTables(spark, data_dir)
-    lines = materialize(t.lines("date", "store_id", "product_id", "customer_id", "quantity", "total_revenue",
-                                "gross_profit"))
+    shared = fresh_path(spark, "lines")
+    t.lines("date", "store_id", "product_id", "customer_id", "quantity", "total_revenue", "gross_profit").write.parquet(shared)
+    lines = spark.read.parquet(shared)
     inv = materialize(t.inventory())
     stores, products, cust = t.stores(), t.products(), t.customers()
     if churn_scores_path is None:
         # fit the churn model here and keep its RFM scores for the customer tables
-        model, rfm = models.train(spark, data_dir)
+        model, rfm = models.train(spark, data_dir, lines=lines)
         scores_path = fresh_path(spark, "churn_scores")
         churn.score_churn(model, rfm).write.mode("overwrite").parquet(scores_path)
         model.release()

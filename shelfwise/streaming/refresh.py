@@ -1,12 +1,10 @@
 """Incremental daily revenue: newly landed sales files folded into revenue per date and store.
 
-The landing folder is read as a file stream in arrival order.  A re-sent
-copy of a line repeats its load time (ingested_at), so de-duplication on
-transaction_id needs state only within a watermark on ingested_at; the
-revenue state is one row per (date, store) -- calendar by stores, not
-lines.  Every micro-batch overwrites the target with the complete table, so
-replaying a batch after a failure writes the same result, and the
-checkpoint lets a restart resume after the last committed batch.
+Every micro-batch first stores its lines by sale month, under its own number, so
+a replay after a failure writes the same files.  Then the months it touched are
+computed anew from their distinct lines.  A line and its re-sent copies share
+the sale date and so meet in one month, however late they land; other months
+are neither read nor written.
 """
 
 from __future__ import annotations
@@ -15,31 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.sources.tables import unique_by
 
 
-def daily_store_revenue_stream(spark: SparkSession, source: str, delay: str = "30 days",
-                               files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming aggregate: revenue and distinct lines per (date, store_id)."""
+def refresh_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Processes every file landed since the last run, brings the target up to date and returns it.
+
+    The lines seen so far are kept in ``<checkpoint>-lines``.
+    """
+    seen = f"{checkpoint.rstrip('/')}-lines"
     reader = spark.readStream.schema(schemas.FACT_TRANSACTIONS).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = (reader.parquet(source)
-             .withWatermark("ingested_at", delay)
-             .dropDuplicatesWithinWatermark(["transaction_id"]))
-    return lines.groupBy("date", "store_id").agg(F.sum("total_revenue").alias("revenue"),
-                                                 F.count(F.lit(1)).alias("lines"))
-
-
-def refresh_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          delay: str = "30 days", files_per_trigger: int | None = None) -> DataFrame:
-    """Processes every file landed since the last run, rewrites the target and returns it."""
-    agg = daily_store_revenue_stream(spark, source, delay, files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("date", "store_id", F.col("revenue").cast("decimal(22,2)").alias("revenue"), "lines") \
-            .write.mode("overwrite").parquet(target)
-
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    lines = reader.parquet(source).select("transaction_id", "date", "store_id", "total_revenue",
+                                          F.date_format("date", "yyyyMM").cast("int").alias("month"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        path = f"{seen}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("month").parquet(path)
+        touched = [r["month"] for r in session.read.schema(batch.schema).parquet(path).select("month").distinct().collect()]
+        if not touched:
+            return
+        stored = session.read.schema(batch.schema).option("basePath", seen).parquet(seen).where(F.col("month").isin(touched))
+        (unique_by(stored, "transaction_id", ["month", "date", "store_id", "total_revenue"])
+         .groupBy("month", "date", "store_id")
+         .agg(F.sum("total_revenue").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+
+    query = lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select("date", "store_id", "revenue", "lines")

@@ -171,3 +171,10 @@ def test_churn_model_trains_on_dirty_tables(spark, odd_dir):
     assert auc.auc >= 0.95
     scores = churn.score_churn(model)
     assert scores.where(F.col("churn_risk_label").isNull()).count() == 0
+
+
+def test_churn_job_saves_the_model_quality(spark, small_dir, tmp_path):
+    path = str(tmp_path / "scores")
+    models.churn_scores_job(spark, small_dir, path)
+    assert spark.read.parquet(f"{path}-auc").first().auc >= 0.95
+    assert spark.read.parquet(f"{path}-importance").count() > 0

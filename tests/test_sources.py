@@ -83,9 +83,8 @@ def test_refresh_equals_batch_with_late_file_and_rerun(spark, small_dir):
     raw.where(F.col("ingested_at") < cut).exceptAll(late).write.parquet(f"{landing}/a")
     first = refresh_daily_revenue(spark, landing, target, ckpt).count()
     raw.where(F.col("ingested_at") >= cut).exceptAll(late).write.parquet(f"{landing}/b")
-    # a later load carrying early sale dates, plus re-sent copies of lines already loaded
-    late_load = late.withColumn("ingested_at", F.to_timestamp(F.lit("2025-01-15 02:00:00")))
-    late_load.unionByName(raw.limit(50)).write.parquet(f"{landing}/c")
+    # a file that lands years after its load time, plus re-sent copies of lines already loaded
+    late.unionByName(raw.limit(50)).write.parquet(f"{landing}/c")
     refresh_daily_revenue(spark, landing, target, ckpt)
     result = refresh_daily_revenue(spark, landing, target, ckpt)
     lines = StarTables(spark, small_dir).raw("fact_transactions").select(

@@ -37,7 +37,7 @@ def unit_interval(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
-def in_parts(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+def in_parts(texts: Iterable[str | None], chars: int = 500_000) -> Iterator[list[str | None]]:
     """The texts in lists of about ``chars`` characters, or of one longer text."""
     part, size = [], 0
     for text in texts:

@@ -29,7 +29,7 @@ from shelfwise.llm.common import broadcast_if_small, in_parts, text_batches
 from shelfwise.session import materialize
 
 # Chunks between white space whose ids a task remembers.
-CACHE = 250_000
+CACHE = 120_000
 # Documents of one length that are ranked in one task, about.
 RANKED_TOGETHER = 200_000
 

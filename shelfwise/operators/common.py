@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 
 def totals(df: DataFrame, keys: list[str], sums: dict[str, str], lines: str | None = None,
            customers: str | None = None, customer_col: str = "customer_id") -> DataFrame:
@@ -50,13 +52,16 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     At most 1 / share keys can qualify, so the list is small by construction.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
+    counts = materialize(sample.groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
     return [r[key] for r in counts.where(F.col("count") >= share * total).collect()]
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Marks a stored table of short rows for broadcast if it has at most ``max_rows``; else joins shuffle."""
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None, salts: int = 64,
                    salt_by: str | None = None) -> DataFrame:
     """Inner join of facts to a large dimension that is unique on ``key``, safe for hot keys.

@@ -218,15 +218,21 @@ def segment_revenue_share(rfm: DataFrame) -> DataFrame:
 
 
 def lifetime_value_histogram(rfm: DataFrame, bins: int = 10) -> DataFrame:
-    """Customer count per equal-width band of monetary, empty bands included."""
+    """Customer count per equal-width band of monetary, empty bands included.
+
+    Bands are found in whole cents, so a value on an edge belongs to the upper
+    band.  Buyers without any recorded revenue count in the first band.
+    """
     spark = rfm.sparkSession
-    stats = rfm.agg(F.min("monetary").cast("double").alias("lo"), F.max("monetary").cast("double").alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    # One row per value and few columns: both passes read this.
+    cents = materialize(rfm.select((F.col("monetary") * 100).cast("long").alias("cents")))
+    low, high = cents.agg(F.min("cents"), F.max("cents")).first()
+    lo, hi = (F.lit(None if x is None else x / 100).cast("double") for x in (low, high))
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((F.col("monetary").cast("double") - lo) / width) + 1
-    band = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
-    counts = rfm.where(F.col("monetary").isNotNull()).groupBy(band.alias("band")).agg(
-        F.count(F.lit(1)).alias("customers"))
+    span = (high or 0) - (low or 0)
+    place = F.expr(f"(cents - {low}L) * {bins} div {span}L") if span else F.lit(0)
+    band = F.least(F.coalesce(place, F.lit(0)) + 1, F.lit(bins)).cast("int")
+    counts = cents.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("customers"))
     bands = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("band"))
     return (bands.join(counts, "band", "left")
             .select("band", (lo + (F.col("band") - 1) * width).alias("lower"),
@@ -344,19 +350,28 @@ def revenue_at_risk(lines: DataFrame, scored: DataFrame, as_of="2024-12-31", mon
 
 
 def key_influencers(lines: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame,
-                    segments: DataFrame) -> DataFrame:
+                    segments: DataFrame | None = None) -> DataFrame:
     """Values of region, category, loyalty tier and RFM segment ranked by their lift of mean line revenue.
 
     Lines are reduced to (customer, region, category) totals before the
     customer-level joins, then to one row per factor combination before the
-    unpivot, so the fact table is never multiplied by the factor count.
+    unpivot, so the fact table is never multiplied by the factor count.  The
+    totals also carry lines without a store or product row, which count for
+    the RFM segments alone; ``segments`` may pass in other ones.
     """
-    by_customer = (lines.join(stores.select("store_id", "region"), "store_id")
-                   .join(products.select("product_id", "category"), "product_id")
-                   .groupBy("customer_id", "region", "category")
-                   .agg(F.sum("total_revenue").alias("rev"), F.count("total_revenue").alias("n"),
-                        F.count(F.lit(1)).alias("lines")))
-    combos = materialize(by_customer.join(customers.select("customer_id", "loyalty_tier"), "customer_id")
+    s = stores.select(F.col("store_id").alias("_store"), "region")
+    p = products.select(F.col("product_id").alias("_product"), "category")
+    by_customer = materialize(
+        lines.join(s, F.col("store_id") == F.col("_store"), "left").join(p, F.col("product_id") == F.col("_product"), "left")
+        .groupBy("customer_id", "region", "category",
+                 (F.col("_store").isNotNull() & F.col("_product").isNotNull()).alias("known"))
+        .agg(F.sum("total_revenue").alias("rev"), F.count("total_revenue").alias("n"), F.count(F.lit(1)).alias("lines"),
+             F.max("date").alias("last_purchase")))
+    if segments is None:
+        totals = materialize(by_customer.groupBy("customer_id").agg(
+            F.max("last_purchase").alias("last_purchase"), F.sum("lines").alias("lines"), F.sum("rev").alias("revenue")))
+        segments = rfm_quantile_scores(rfm_base(lines, totals=totals))
+    combos = materialize(by_customer.where("known").join(customers.select("customer_id", "loyalty_tier"), "customer_id")
                          .join(segments.select("customer_id", "segment"), "customer_id", "left")
                          .groupBy("region", "category", "loyalty_tier", "segment")
                          .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"), F.sum("lines").alias("lines")))

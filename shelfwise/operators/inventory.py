@@ -21,13 +21,13 @@ def stock_status(inv: DataFrame, products: DataFrame, compat: bool = False) -> D
     """Status recomputed from quantity and the catalogue's reorder level, zero tested first.
 
     With ``compat`` the level is tested first, so an empty shelf with a
-    positive level reads Low Stock and Out of Stock never occurs.
+    positive level reads Low Stock.
     """
     j = inv.join(products.select("product_id", F.col("reorder_level").alias("_level")), "product_id", "left")
     qty, level = F.col("qty_on_hand"), F.col("_level")
     if compat:
-        status = F.when(qty < level, LOW_STOCK).when(qty == 0, OUT_OF_STOCK).when(qty.isNotNull() & level.isNotNull(),
-                                                                                    IN_STOCK)
+        status = (F.when(qty.isNull() | level.isNull(), F.lit(None)).when(qty < level, LOW_STOCK)
+                  .when(qty == 0, OUT_OF_STOCK).otherwise(IN_STOCK))
     else:
         status = (F.when(qty.isNull(), F.lit(None)).when(qty == 0, OUT_OF_STOCK)
                   .when((qty > 0) & level.isNull(), F.lit(None)).when(qty < level, LOW_STOCK).otherwise(IN_STOCK))

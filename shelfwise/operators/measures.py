@@ -59,17 +59,10 @@ def _same_month_last_year(grid: DataFrame, keys) -> DataFrame:
     """Each row with the revenue of the same group and period one calendar year earlier.
 
     The period is the month or quarter key when present, else the whole year.
+    The grid has one row per group and period, so the window holds at most one.
     """
-    others = _others(keys)
-    periods = [k for k in keys if k in PERIODS]
-    prev = grid.select(*[F.col(k).alias(f"_k_{k}") for k in others + periods], (F.col("year") + 1).alias("_y"),
-                       F.col("revenue").alias("_prev"))
-    cond = grid["year"] == prev["_y"]
-    for k in others:
-        cond = cond & grid[k].eqNullSafe(prev[f"_k_{k}"])
-    for k in periods:
-        cond = cond & (grid[k] == prev[f"_k_{k}"])
-    return grid.join(prev, cond, "left").drop(*[f"_k_{k}" for k in others + periods], "_y")
+    same = Window.partitionBy(*_others(keys), *[k for k in keys if k in PERIODS]).orderBy("year").rangeBetween(-1, -1)
+    return grid.withColumn("_prev", F.when(F.col("year").isNotNull(), F.max("revenue").over(same)))
 
 
 def measure_yoy_growth(grid: DataFrame, default: float = 0.0, keys=REGION_MONTH) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import customers as ops
-from shelfwise.session import fresh_path
+from shelfwise.session import fresh_path, materialize
 from shelfwise.sources.tables import StarTables
 
 
@@ -50,16 +50,20 @@ def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.segment_revenue_share(rfm_scores(spark, data_dir))
 
 
+def _rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every buyer, from one pass over the lines."""
+    lines = StarTables(spark, data_dir).lines("date", "customer_id", "total_revenue")
+    return ops.rfm_base(lines, totals=materialize(ops.customer_totals(lines)))
+
+
 def lifetime_value_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Buyer count per equal-width band of lifetime spend."""
-    t = StarTables(spark, data_dir)
-    return ops.lifetime_value_histogram(ops.rfm_base(t.lines("date", "customer_id", "total_revenue")), bins)
+    return ops.lifetime_value_histogram(_rfm_base(spark, data_dir), bins)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quintile edges of buyer recency and spend."""
-    t = StarTables(spark, data_dir)
-    return ops.approx_spend_quantiles(ops.rfm_base(t.lines("date", "customer_id", "total_revenue")))
+    return ops.approx_spend_quantiles(_rfm_base(spark, data_dir))
 
 
 def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +76,4 @@ def key_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region, category, tier and segment values ranked by their lift of mean line revenue."""
     t = StarTables(spark, data_dir)
     lines = t.lines("date", "store_id", "product_id", "customer_id", "total_revenue")
-    return ops.key_influencers(lines, t.stores(), t.products(), t.customers(),
-                               ops.rfm_scores(t.lines("date", "customer_id", "total_revenue")))
+    return ops.key_influencers(lines, t.stores(), t.products(), t.customers())

@@ -14,6 +14,12 @@ def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stock_status(t.inventory("store_id", "product_id", "qty_on_hand"), t.products())
 
 
+def stock_status_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock row's status with low stock tested before none, to reconcile with older reports."""
+    t = StarTables(spark, data_dir)
+    return ops.stock_status(t.inventory("store_id", "product_id", "qty_on_hand"), t.products(), compat=True)
+
+
 def reorder_alerts(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31") -> DataFrame:
     """Rows at or below their reorder level, lowest quantity first."""
     t = StarTables(spark, data_dir)

@@ -94,6 +94,11 @@ def forecast_revenue(spark: SparkSession, data_dir: str, horizon: int = 90) -> D
     return forecast.forecast_revenue(_daily(spark, data_dir), horizon)
 
 
+def forecast_revenue_compat(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
+    """The forecast with the horizon's lowest month as baseline, to reconcile with older reports."""
+    return forecast.forecast_revenue(_daily(spark, data_dir), horizon, compat=True)
+
+
 def store_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
     """Per-store daily forecasts, one ridge fit per store."""
     out = forecast.forecast_revenue(_daily(spark, data_dir, ("store_id",)), horizon, by=("store_id",))

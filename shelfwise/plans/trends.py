@@ -32,6 +32,13 @@ def weekly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.weekly_moving_average(t.lines("date", "total_revenue"))
 
 
+def weekly_moving_average_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly trend keyed by calendar year and ISO week, to reconcile with older reports."""
+    t = StarTables(spark, data_dir)
+    weeks = timeseries.weekly_moving_average(t.lines("date", "total_revenue"), compat=True)
+    return weeks.withColumnsRenamed({"iso_year": "year", "iso_week": "week"})
+
+
 def rolling_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue against its trailing seven-row mean."""
     t = StarTables(spark, data_dir)

@@ -220,3 +220,21 @@ def test_yoy_growth_at_quarter_and_year_grain(spark):
     y_keys = ("region", "year")
     y = {r.year: r.yoy_growth for r in measures.measure_yoy_growth(measures.measure_grid(ln, y_keys), keys=y_keys).collect()}
     assert y == {2023: 0.0, 2024: 1.0}
+
+
+def test_histogram_edges_belong_to_the_upper_band(spark):
+    from shelfwise.operators.customers import lifetime_value_histogram
+    spend = spark.createDataFrame([("0.00",), ("0.30",), ("0.29",), ("1.00",), (None,)], "m string").selectExpr(
+        "cast(m as decimal(22,2)) as monetary")
+    found = {r["band"]: r["customers"] for r in lifetime_value_histogram(spend).collect() if r["customers"]}
+    assert found == {1: 2, 3: 1, 4: 1, 10: 1}
+
+
+def test_growth_needs_the_same_month_a_year_earlier(spark):
+    from shelfwise.operators.measures import measure_yoy_growth
+    grid = spark.createDataFrame(
+        [("North", 2022, 1, 100), ("North", 2023, 1, 150), ("North", 2024, 2, 90), (None, 2022, 1, 10), (None, 2023, 1, 20),
+         ("North", None, None, 5)], "region string, year int, month int, revenue int")
+    found = {tuple(r)[:3]: r["yoy_growth"] for r in measure_yoy_growth(grid).collect()}
+    assert found == {("North", 2022, 1): 0, ("North", 2023, 1): 0.5, ("North", 2024, 2): 0, (None, 2022, 1): 0,
+                     (None, 2023, 1): 1.0, ("North", None, None): 0}

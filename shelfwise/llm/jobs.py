@@ -83,4 +83,4 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fluency of every document under a three-word model of the whole corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return lm_scoring.score(docs, lm_scoring.train(docs))
+    return lm_scoring.score(docs)

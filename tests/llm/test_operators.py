@@ -253,7 +253,7 @@ def test_language_model(spark):
             return math.log(counts[run] / total)
         return math.log(counts[run] / counts[run[:-1]]) if counts[run] >= 2 else math.log(0.4) + word(before[1:], last)
     expected = sorted((i, len(w), round(sum(word(tuple(w[max(0, j - 2):j]), w[j]) for j in range(len(w))), 6)) for (i, _), w in zip(rows, split))
-    got = lm_scoring.score(frame, lm_scoring.train(frame)).collect()
+    got = lm_scoring.score(frame).collect()
     assert sorted((r.doc_id, r.words, round(r.log_score, 6)) for r in got) == expected
 
 
@@ -266,7 +266,7 @@ def test_empty_tables(nothing, spark):
     results = [exact_dedup.label_copies(nothing), exact_dedup.drop_copies(nothing), simhash_dedup.near_duplicates(nothing),
                simhash_dedup.drop_near_duplicates(nothing), source_mixing.mix(nothing), packing.pack_documents(nothing, path),
                embedding_dedup.near_duplicate_vectors(vectors), chat_format.conversation_digests(chat_format.training_examples(turns)),
-               language_id.predict(nothing, language_id.train(nothing)), lm_scoring.score(nothing, lm_scoring.train(nothing)),
+               language_id.predict(nothing, language_id.train(nothing)), lm_scoring.score(nothing),
                toxicity.score(nothing, toxicity.train(nothing, nothing.withColumn("toxic", F.lit(1))))]
     assert [r.count() for r in results] == [0] * len(results)
     assert url_filter.judge_urls(urls, rules).collect()[0].verdict == "allow"

@@ -108,3 +108,26 @@ def top_category_per_region(lines: DataFrame, stores: DataFrame, products: DataF
          .groupBy("region", "category").agg(F.sum("total_revenue").alias("revenue")))
     w = Window.partitionBy("region").orderBy(F.col("revenue").desc(), F.col("category"))
     return g.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def top_products_by_review_weight(lines: DataFrame, products: DataFrame, reviews: DataFrame, n: int = 10) -> DataFrame:
+    """The n (product_name, category) groups with most revenue when every line counts once per review of its product.
+
+    That is what a direct join of lines to reviews gives, as older reports
+    did; lines of products without reviews count once.  A NULL revenue ranks
+    above any number.
+    """
+    sold = lines.groupBy("product_id").agg(F.sum("total_revenue").alias("_r"), F.sum("quantity").alias("_q"),
+                                           F.count(F.lit(1)).alias("_n"))
+    rated = reviews.groupBy("product_id").agg(F.sum("rating").alias("_rs"), F.count("rating").alias("_rn"),
+                                              F.count(F.lit(1)).alias("_w"))
+    weight = F.coalesce("_w", F.lit(1))
+    groups = (sold.join(products.select("product_id", "product_name", "category"), "product_id")
+              .join(rated, "product_id", "left").groupBy("product_name", "category")
+              .agg(F.sum(F.col("_r") * weight).cast(MONEY).alias("revenue"), F.sum(F.col("_q") * weight).alias("units"),
+                   F.sum(F.col("_rs") * F.col("_n")).alias("_rs"), F.sum(F.col("_rn") * F.col("_n")).alias("_rn")))
+    most = F.col("revenue").desc_nulls_first()
+    top = top_n(groups, n, [most, F.col("product_name"), F.col("category").asc_nulls_first()])
+    return top.select(F.rank().over(Window.orderBy(most)).cast("int").alias("rank"), "product_name", "category", "revenue",
+                      F.col("units").cast("bigint").alias("units"),
+                      div_half_up("_rs", "_rn", 2, num_scale=0, den_scale=0, precision=10).alias("avg_rating"))

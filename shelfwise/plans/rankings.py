@@ -33,6 +33,13 @@ def top_products_rated(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
                                    t.reviews("product_id", "rating"), n)
 
 
+def top_products_rated_compat(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The product ranking of older reports, in which reviews multiply revenue and units."""
+    t = StarTables(spark, data_dir)
+    return topk.top_products_by_review_weight(t.lines("product_id", "quantity", "total_revenue"), t.products(),
+                                              t.reviews("product_id", "rating"), n)
+
+
 def top_category_per_region(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """The category with most revenue in each region for a year."""
     t = StarTables(spark, data_dir)

@@ -69,28 +69,20 @@ def product_ranking(lines: DataFrame, products: DataFrame, n: int = 50) -> DataF
                       ratio("revenue", "units").alias("avg_price"))
 
 
-def top_products_rated(lines: DataFrame, products: DataFrame, reviews: DataFrame, n: int = 10,
-                       compat: bool = False) -> DataFrame:
+def top_products_rated(lines: DataFrame, products: DataFrame, reviews: DataFrame, n: int = 10) -> DataFrame:
     """The n (product_name, category) groups with most revenue and their mean review rating.
 
     Lines and reviews are each aggregated per product before they meet, so
-    a product's revenue is never multiplied by its review count.  With
-    ``compat`` revenue and units are multiplied by max(review count, 1), as
-    a direct join of lines to reviews would.
+    a product's revenue is never multiplied by its review count.
     """
     keys = ["product_name", "category"]
     g = _product_groups(lines, products, keys, {"revenue": F.sum("total_revenue"), "units": F.sum("quantity")})
     per_product_reviews = reviews.groupBy("product_id").agg(
-        F.sum("rating").alias("_rs"), F.count("rating").alias("_rn"), F.count(F.lit(1)).alias("_reviews"))
+        F.sum("rating").alias("_rs"), F.count("rating").alias("_rn"))
     rated = (per_product_reviews.join(products.select("product_id", *keys), "product_id")
-             .groupBy(*keys).agg(F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn"),
-                                 F.sum("_reviews").alias("_reviews")))
+             .groupBy(*keys).agg(F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn")))
     cond = g["product_name"].eqNullSafe(rated["product_name"]) & g["category"].eqNullSafe(rated["category"])
-    j = g.join(rated, cond, "left").select(g["product_name"], g["category"], "revenue", "units", "_rs", "_rn",
-                                           "_reviews")
-    if compat:
-        fan = F.greatest(F.coalesce("_reviews", F.lit(0)), F.lit(1))
-        j = j.withColumn("revenue", F.col("revenue") * fan).withColumn("units", F.col("units") * fan)
+    j = g.join(rated, cond, "left").select(g["product_name"], g["category"], "revenue", "units", "_rs", "_rn")
     j = j.withColumn("revenue", F.col("revenue").cast(MONEY))
     order = [F.col("revenue").desc(), F.col("product_name"), F.col("category").asc_nulls_first()]
     top = top_n(j, n, order, rank_by=F.col("revenue"))

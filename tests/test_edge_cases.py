@@ -36,7 +36,7 @@ def test_review_fan_out(spark):
     ln = b.lines(spark, [("T1", "2024-01-01", "S1", "C1", "P1", 1, 10), ("T2", "2024-01-02", "S1", "C2", "P1", 2, 20)])
     reviews = spark.createDataFrame([("P1", 5), ("P1", 4), ("P1", 3)], "product_id string, rating int")
     plain = topk.top_products_rated(ln, prods, reviews).first()
-    fanned = topk.top_products_rated(ln, prods, reviews, compat=True).first()
+    fanned = topk.top_products_by_review_weight(ln, prods, reviews).first()
     assert plain.revenue == Decimal("30.00") and plain.avg_rating == Decimal("4.00")
     assert fanned.revenue == Decimal("90.00")
 

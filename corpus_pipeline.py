@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps a sample in which no source, language or topic outweighs the others."""
+    """Keeps most documents, fewer of the sources, languages and topics that outweigh the others."""
     return source_mixing.mix(docs).where("sampled").select(*docs.columns)
 
 

@@ -36,46 +36,82 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def raked_cells(cells: DataFrame, keep: float, flatten: float, rounds: int) -> DataFrame:
-    """Adds probability to cells (source, lang, topic, tokens), and returns them without tokens.
+def margin_targets(cells: DataFrame, keep: float | None, flatten: float) -> tuple[DataFrame, float]:
+    """The tokens wanted of each source, language and topic (margin, value, target), and their share of all tokens.
 
     The wanted share of each value is proportional to its tokens to the power
-    ``flatten``; all values together get the share ``keep`` of the tokens.  A
-    cell never keeps more than it has, so a target can be missed where a value
-    has too little text.
+    ``flatten``.  Without ``keep``, the total is what stays when no value has
+    more than its wanted share of the corpus; the smallest of the three totals
+    holds for all.  A value with less text than wanted stays whole, and the
+    others of its kind share what it lacks.
+    """
+    totals = None
+    for margin in MARGINS:
+        part = cells.groupBy(F.lit(margin).alias("margin"), F.col(margin).alias("value")).agg(F.sum("tokens").cast("double").alias("t"))
+        totals = part if totals is None else totals.unionByName(part)
+    totals = materialize(totals.where("t > 0").withColumn("power", F.pow("t", F.lit(flatten))))
+    sums = totals.groupBy("margin").agg(F.sum("t").alias("all"), F.sum("power").alias("powers"))
+    stays = F.least(F.col("t"), F.col("all") * F.col("power") / F.col("powers"))
+    found = totals.join(F.broadcast(sums), "margin").groupBy("margin", "all", "powers").agg(F.sum(stays).alias("stays")).collect()
+    if not found:
+        return totals.select("margin", "value", F.col("t").alias("target")), 1.0 if keep is None else keep
+    everything = found[0]["all"]
+    total = min(r["stays"] for r in found) if keep is None else keep * everything
+    scales = {r["margin"]: total / r["powers"] for r in found}
+    while True:
+        scale = F.lit(0.0)
+        for margin, factor in scales.items():
+            scale = F.when(F.col("margin") == margin, F.lit(factor)).otherwise(scale)
+        wanted = F.col("power") * scale
+        short = wanted >= F.col("t")
+        left = totals.groupBy("margin").agg(F.sum(F.when(short, F.col("t")).otherwise(0.0)).alias("whole"),
+                                            F.sum(F.when(short, 0.0).otherwise(F.col("power"))).alias("powers")).collect()
+        filled = {r["margin"]: (total - r["whole"]) / r["powers"] if r["powers"] > 0 else scales[r["margin"]] for r in left}
+        if all(filled[m] <= scales[m] * (1 + 1e-9) for m in scales):
+            return totals.select("margin", "value", F.least(F.col("t"), wanted).alias("target")), total / everything
+        scales = filled
+
+
+def raked_cells(cells: DataFrame, keep: float | None, flatten: float, rounds: int) -> DataFrame:
+    """Adds probability to cells (source, lang, topic, tokens), and returns them without tokens.
+
+    A cell never keeps more than it has; its weight goes on growing while its
+    source, language or topic is short, so the other cells there fill the gap.
     """
-    raked = cells.withColumn("kept", F.col("tokens").cast("double"))
+    targets, share = margin_targets(cells, keep, flatten)
+    raked = cells.withColumn("weight", F.col("tokens").cast("double"))
     for margin in MARGINS:
-        totals = cells.groupBy(margin).agg(F.sum("tokens").alias("t"))
-        power = F.pow(F.col("t"), F.lit(flatten))
-        wanted = totals.crossJoin(F.broadcast(totals.agg(F.sum("t").alias("all"), F.sum(power).alias("powers")))).select(
-            F.col(margin).alias("_value"), (F.col("all") * keep * power / F.col("powers")).alias(f"{margin}_target"))
-        raked = raked.join(wanted, F.col(margin) == F.col("_value")).drop("_value")
+        wanted = targets.where(F.col("margin") == margin).select(F.col("value").alias("_value"), F.col("target").alias(f"{margin}_target"))
+        raked = raked.join(wanted, F.col(margin) == F.col("_value"), "left").drop("_value")
+    kept = F.least(F.col("tokens").cast("double"), F.col("weight"))
     for done in range(rounds):
         for margin in MARGINS:
-            total = F.sum("kept").over(Window.partitionBy(margin))
-            raked = raked.withColumn("kept", F.least(F.col("tokens").cast("double"),
-                                                     F.when(total > 0, F.col("kept") * F.col(f"{margin}_target") / total).otherwise(0.0)))
+            total = F.sum(kept).over(Window.partitionBy(margin))
+            raked = raked.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"{margin}_target") / total).otherwise(0.0))
         if done % 2:
             raked = materialize(raked)
-    return materialize(raked.select(*MARGINS, F.when(F.col("tokens") > 0, F.col("kept") / F.col("tokens"))
-                                    .otherwise(F.lit(keep)).alias("probability")))
+    return materialize(raked.select(*MARGINS, F.when(F.col("tokens") > 0, kept / F.col("tokens"))
+                                    .otherwise(F.lit(share)).alias("probability")))
 
 
-def mix(docs: DataFrame, keep: float = 0.5, flatten: float = 0.5, rounds: int = 10, topic: Column | None = None,
-        seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, keep: float | None = None, flatten: float | None = None, rounds: int = 10,
+        topic: Column | None = None, seed: int = 11) -> DataFrame:
     """Samples documents (doc_id, text, source, lang) so that sources, languages and topics meet their target weights.
 
     Adds topic, tokens (words between white space), probability and sampled
     (whether the document is in the mix) to every row; existing columns of
-    these names are replaced.  ``keep`` is the share of all tokens wanted and
-    ``flatten`` how far large sources, languages and topics are scaled down: 1
-    leaves their shares as they are, 0 makes them equal.
+    these names are replaced.  ``flatten`` is how far large sources, languages
+    and topics are scaled down: 1 leaves their shares as they are, 0 makes them
+    equal.  How much text stays follows from these targets, and a corpus that
+    meets them stays whole; ``keep`` sets another share of all tokens.  By
+    default ``flatten`` is 0.9, so that most text stays, and 0.5 with ``keep``.
 
     A null source or language is a value of its own.  A null text has no tokens
     and general topic.  The draw depends on doc_id and text only, so a rerun
     gives the same mix, and repeated rows are in or out together.
     """
+    if flatten is None:
+        flatten = 0.9 if keep is None else 0.5
     added = ("topic", "tokens", "probability", "sampled")
     kept = [c for c in docs.columns if c.lower() not in added]
     chosen = topic if topic is not None else topic_of(F.col("text"))

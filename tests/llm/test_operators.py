@@ -208,6 +208,21 @@ def test_mix_meets_its_targets(spark):
     assert abs(mixed.loc[mixed["sampled"], "tokens"].sum() / mixed["tokens"].sum() - 0.3) < 0.03
 
 
+def test_mix_keeps_what_meets_its_targets(spark):
+    schema = "doc_id long, text string, source string, lang string"
+    even = source_mixing.mix(spark.createDataFrame([(i, "a b c", "s", "l") for i in range(500)], schema))
+    assert even.where("sampled").count() == 500
+
+
+def test_mix_passes_on_what_scarce_values_lack(spark):
+    rows = [(i, "a b c" if i % 50 else "a b @", f"s{i % 7}", "l1" if i % 4 else "l2") for i in range(6000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    for keep, flatten, least in ((None, 0.9, 0.9), (0.6, 0.3, 0.599)):
+        mixed = source_mixing.mix(frame, keep=keep, flatten=flatten).toPandas()
+        assert mixed["probability"].mean() > least
+        assert mixed.loc[mixed["topic"] == "contact", "probability"].min() > 0.97
+
+
 def test_languages(docs, spark):
     model = language_id.train(docs.where("doc_id % 2 = 0"))
     got = language_id.predict(docs, model).collect()

@@ -15,21 +15,18 @@ from pyspark.sql import functions as F
 from shelfwise.llm import exact_dedup, language_id, packing, simhash_dedup, source_mixing
 from shelfwise.session import fresh_path
 
-# A text that costs more bits per byte than this under every language is no prose of any of them.
-MAX_BITS = 6.0
-
 
 def recognise_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps documents in a known language, with that language in ``lang``.
 
-    Texts without letters and texts unlike every language go.  If no document
-    has a language to learn from, all texts with letters stay as they are.
+    Only texts without letters go; a long key or number in a short text is no
+    reason to drop it.  If no document has a language to learn from, all texts
+    with letters stay as they are.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = language_id.predict(docs, model).where((F.col("lang_pred") != language_id.UNDETERMINED)
-                                                   & (F.col("bits_per_byte") <= MAX_BITS))
+    known = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

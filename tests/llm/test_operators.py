@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import recognise_language
 from shelfwise.llm import (chat_format, embedding_dedup, exact_dedup, language_id, lm_scoring, packing, simhash_dedup,
                            source_mixing, toxicity, url_filter)
 from shelfwise.llm.common import connected_components
@@ -237,6 +238,16 @@ def test_languages(docs, spark):
         assert np.allclose(total + base, 1, atol=1e-3)
 
 
+def test_short_texts_with_a_long_key_stay(docs, spark):
+    # Made-up keys and numbers.
+    odd = ["the key Zq7#Kx9!Vw2%Jp4&Yt8*Rm5+Gd3=Lf6?Hb1", "zu 48151623427700918273645546372819", "!!!", None]
+    frame = docs.where("doc_id < 60").unionByName(spark.createDataFrame(
+        [(900 + i, text, None, "s1", None, None) for i, text in enumerate(odd)], DOCS))
+    kept = {r.doc_id: r.lang for r in recognise_language(spark, frame, "").collect()}
+    assert set(kept) == {*range(60), 900, 901}
+    assert set(kept.values()) == {"xa", "xb"}
+
+
 def test_toxic_texts(spark):
     # Made-up insults in made-up prose.
     rng = random.Random(6)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (embedding_dedup, exact_dedup, language_id, lm_scoring, packing, simhash_dedup, source_mixing,
-                           toxicity, url_filter)
+                           toxicity, url_filter, vector_search)
 
 # Rules for web pages: host, beginning of the path, verdict.
 URL_RULES = [
@@ -84,3 +84,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fluency of every document under a three-word model of the whole corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return lm_scoring.score(docs)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth vector, by inner product."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

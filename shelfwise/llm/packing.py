@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfwise.llm.common import broadcast_if_small, in_parts, text_batches
 from shelfwise.session import materialize
@@ -35,22 +35,31 @@ RANKED_TOGETHER = 200_000
 
 
 # Next to other punctuation, a full stop or comma can belong to a longer token.
-JOINED_MARKS = re.compile(r"[.,](?:[^\w\s]|_)|(?:[^\w\s]|_)[.,]")
+JOINED_MARKS = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
+# Words of these letters are one unit for the tokenizer, as they are.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class ChunkEncoder(dict):
     """Maps a chunk of text to its ids as bytes, and remembers the chunks seen first.
 
-    Right for tokenizers that lower-case, never join characters across white
-    space, and split words from punctuation.
+    Right for byte-pair tokenizers over bytes that lower-case, never join
+    characters across white space, and split words from punctuation.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.pairs = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = filter(PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self.bytes = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array.array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if PLAIN_WORD.fullmatch(chunk):
+            ids = array.array("I", [token.id for token in self.pairs.tokenize(chunk.translate(self.bytes))])
+        else:
+            ids = array.array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         if sys.byteorder == "big":
             ids.byteswap()
         found = ids.tobytes()
@@ -64,8 +73,8 @@ class ChunkEncoder(dict):
         lower = text.lower()
         if "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
             text = lower
-        if not JOINED_MARKS.search(text):
-            text = text.replace(",", " , ").replace(".", " . ")
+            if not JOINED_MARKS.search(text):
+                text = text.replace(",", " , ").replace(".", " . ")
         # Cut where no token can reach across, so that few chunks differ.
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 

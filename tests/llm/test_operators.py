@@ -194,6 +194,10 @@ def test_chunks_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["a...b", "it's, ok. \"x\".", "Σίσυφος ΣΟΦΟΣ.", "J̌, x", "3.14, 2,5", "<|endoftext|> a\tb\r\n c d\u0085e.", "don't.stop,now _a_. ", "", "  ", "́, a"]
     encoder = packing.encoder(path)
+    # Letters whose lower case depends on what surrounds them, next to marks and accents.
+    rng = random.Random(8)
+    pieces = ["\u0130", "\u03a3", "\u03c3", "a", "\u0301", "\u0307", ".", ",", " ", "I", "\u00c4", "\u00fc", "\u00df", "'s", "_", "7", "\ufb01", "\u01c5", "e\u0301"]
+    texts += ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(20_000)]
     for text in texts:
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 

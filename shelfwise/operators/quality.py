@@ -126,3 +126,21 @@ def constraint_violations(tables: dict[str, DataFrame], quarantine: DataFrame |
               .select("table_name", "rule", "column_name",
                       F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
     return key_counts(tables).unionByName(others)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: column_name, rows_written (rows of the table), nulls and distinct_values.
+
+    Values are compared as text, exactly as stored.  Each task first counts its
+    own rows per column and value, so a value that fills a column travels once.
+    """
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    values = df.select(F.explode(fields).alias("field")).groupBy("field.column_name", "field.value").count()
+    found = values.groupBy("column_name").agg(
+        F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"),
+        F.count("value").alias("distinct_values"))
+    # An empty table has columns, too.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return columns.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+                         for c, name in (("rows", "rows_written"), ("nulls", "nulls"), ("distinct_values", "distinct_values"))])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     return loader.load_star_schema(spark, data_dir, output_dir or fresh_path(spark, "star"), load_date)
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None,
+                     load_date: str = "2024-12-31") -> DataFrame:
+    """Loads the six CSV exports ``<csv_dir>/<table>.csv`` into typed distinct tables and profiles each stored column.
+
+    Tables and views are registered as by ``load_star_schema``, and no value is
+    changed on the way.
+    """
+    out = output_dir or fresh_path(spark, "star")
+    loader.load_star_schema(spark, csv_dir, out, load_date, fmt="csv")
+    profiles = [quality.column_profile(spark.read.parquet(f"{out}/{name}.parquet")).select(F.lit(name).alias("table_name"), "*")
+                for name in loader.STAR_TABLES]
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 def validate_star_schema(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Violation counts per table, rule and column; violating rows go to a quarantine table."""
     tables = {name: loader.read_typed(spark, data_dir, name) for name in loader.STAR_TABLES}

@@ -4,22 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shelfwise import schemas
 
 
+# Fields keep their spaces, line breaks and backslashes; a quote inside a quoted field is doubled.
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "dateFormat": "yyyy-MM-dd"}
+# Stands for an empty field without quotes while reading, so that quoted empty text stays apart from NULL.
+NULL_MARK = "\ue000null\ue000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A headered CSV with ISO dates and true/false booleans; typed by ``schema`` or inferred."""
-    reader = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    """A headered CSV file, or folder of such files, with ISO dates and true/false booleans.
+
+    The columns of ``schema`` are found by their names in the header, whatever
+    their order; others are left out.  Without a schema all columns are read and
+    their types inferred.  A value that doesn't fit its type, or a file whose
+    header differs from that of the others, stops the job.
+
+    Each file is read by one task, since a line break may belong to a field.
+    """
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=NULL_MARK, mode="FAILFAST")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    types = {field.name: field.dataType for field in schema.fields}
+    header = reader.csv(path).columns
+    found = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    return reader.option("enforceSchema", False).schema(found).csv(path).select(*schema.fieldNames())
 
 
 def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Overwrites ``path`` with a headered CSV of the chosen columns."""
-    (df.select(*(columns or df.columns)).write.mode("overwrite").option("header", True)
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+    """Overwrites ``path`` with headered CSV files of the chosen columns that ``read_csv_table`` reads without loss."""
+    (df.select(*(columns or df.columns)).write.mode("overwrite").options(**CSV_DIALECT)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 FACT_LAYOUT_SCHEMA = StructType(schemas.FACT_TRANSACTIONS.fields + [StructField("month_start", DateType())])

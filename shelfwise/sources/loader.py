@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions.columns import lit_date
 from shelfwise.operators import customers, sales
+from shelfwise.sources.files import read_csv_table
 from shelfwise.sources.tables import StarTables
 
 STAR_TABLES = ("dim_stores", "dim_products", "dim_customers", "fact_transactions", "fact_inventory", "fact_reviews")
@@ -15,10 +16,9 @@ STAR_TABLES = ("dim_stores", "dim_products", "dim_customers", "fact_transactions
 
 def read_typed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A raw table read with the source schema: columns matched by name, never inferred."""
-    reader = spark.read.schema(schemas.RAW_SCHEMAS[name])
     if fmt == "csv":
-        return reader.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(f"{data_dir}/{name}.csv")
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+        return read_csv_table(spark, f"{data_dir}/{name}.csv", schemas.RAW_SCHEMAS[name])
+    return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def prepare_table(name: str, raw: DataFrame, load_date) -> DataFrame:

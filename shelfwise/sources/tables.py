@@ -13,8 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise import schemas
-
 
 def unique_by(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``key``, keeping the listed columns (all when None).
@@ -36,21 +34,14 @@ def unique_by(df: DataFrame, key: str, columns: list[str] | tuple[str, ...] | No
 class StarTables:
     """The star tables of one data folder: ``<data_dir>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, deduplicated: bool = False, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, deduplicated: bool = False):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.deduplicated = deduplicated
-        self.fmt = fmt
-
-    def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.{self.fmt}" if self.fmt == "parquet" else f"{self.data_dir}/{name}"
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as stored, copies included."""
-        reader = self.spark.read.format(self.fmt)
-        if self.fmt != "parquet":
-            reader = reader.schema(schemas.RAW_SCHEMAS[name]).option("header", True)
-        return reader.load(self.path(name))
+        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     def _unique(self, name: str, key: str, columns) -> DataFrame:
         df = self.raw(name)

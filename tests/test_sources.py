@@ -1,8 +1,11 @@
 """Sources and sinks: CSV round trip, fact layout, typed load, rule checks and the incremental refresh."""
 
+import datetime
+import itertools
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -26,6 +29,31 @@ def test_csv_round_trip_is_lossless(spark, small_dir):
     assert _same(df, back)
 
 
+def test_csv_keeps_awkward_text_and_finds_columns_by_name(spark):
+    # Made-up texts that CSV dialects tend to change.
+    texts = [None, "", " a ", '"', '""', 'a"b', "\\", 'a\\"b', "a,b", "a\nb", "a\r\nb", "\r", "\t", "null", "é 😀", "#x", "'"]
+    rows = [(i, x, y, datetime.datetime(2024, 1, 2, 3, 4, 5, i), i % 2 == 0) for i, (x, y) in enumerate(itertools.product(texts, texts))]
+    df = spark.createDataFrame(rows, "id int, one string, two string, at timestamp, flag boolean")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "texts")
+    files.write_csv_table(df, path, ["two", "flag", "at", "id", "one"])
+    back = files.read_csv_table(spark, path, df.drop("flag").schema)
+    assert back.columns == ["id", "one", "two", "at"] and _same(df.drop("flag"), back)
+
+
+def test_csv_with_a_wrong_value_stops(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "wrong")
+    files.write_csv_table(spark.createDataFrame([("1",), ("x",)], "id string"), path)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|CANNOT_PARSE|malformed"):
+        files.read_csv_table(spark, path, spark.range(1).schema).collect()
+
+
+def test_column_profile(spark):
+    df = spark.createDataFrame([("a", 1), ("A", None), ("a", None), (None, None)], "x string, y int")
+    found = {tuple(r) for r in quality.column_profile(df).collect()}
+    assert found == {("x", 4, 1, 2), ("y", 4, 3, 1)}
+    assert {tuple(r) for r in quality.column_profile(df.limit(0)).collect()} == {("x", 0, 0, 0), ("y", 0, 0, 0)}
+
+
 def test_fact_layout_round_trip_and_month_pruning(spark, odd_dir):
     raw = StarTables(spark, odd_dir).raw("fact_transactions")
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "facts")

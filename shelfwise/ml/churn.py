@@ -8,6 +8,7 @@ executors; the driver only sees model parameters and per-class counts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark import StorageLevel
@@ -19,8 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import churn_risk_band, flag, tier_score
+from shelfwise.operators.customers import MONEY, buyer_lines
 from shelfwise.operators.ranking import global_row_number
 
+# What a model may know that predicts who stops buying later.
+BEHAVIOUR = ("recency", "frequency", "monetary", "age", "tier_score", "email_opt")
 FEATURES = ("recency", "frequency", "monetary", "R", "F", "M", "RFM", "age", "tier_score", "email_opt")
 
 
@@ -40,6 +44,33 @@ def churn_features(rfm: DataFrame, customers: DataFrame, idle_days: int = 90, de
         tier_score("loyalty_tier").alias("tier_score"), flag("email_opt_in").alias("email_opt"))
 
 
+def churn_snapshots(lines: DataFrame, customers: DataFrame, dates: list[date], window: int = 90,
+                    default_age: int = 35) -> DataFrame:
+    """What was known of each buyer at several past dates, and whether they then stopped buying.
+
+    One row per date (``snapshot``) and buyer with a line up to then: recency,
+    frequency and monetary from those lines, age, tier_score and email_opt from
+    the customer's row or their defaults, and churned = 1 without a line in the
+    ``window`` days after the date.  Lines are read once, whatever the number
+    of dates, and reduced to one row per buyer before anything is shuffled.
+    """
+    measures = []
+    for place, day in enumerate(dates):
+        known, end = F.col("date") <= F.lit(day), F.lit(day + timedelta(days=window))
+        measures += [F.max(F.when(known, F.col("date"))).alias(f"last{place}"), F.count_if(known).alias(f"lines{place}"),
+                     F.sum(F.when(known, F.col("total_revenue"))).alias(f"revenue{place}"),
+                     F.count_if(~known & (F.col("date") <= end)).alias(f"later{place}")]
+    buyers = buyer_lines(lines).groupBy("customer_id").agg(*measures)
+    snapshots = F.array(*[F.struct(
+        F.lit(day).alias("snapshot"), F.datediff(F.lit(day), f"last{place}").cast("int").alias("recency"),
+        F.col(f"lines{place}").alias("frequency"), F.coalesce(f"revenue{place}", F.lit(0)).cast(MONEY).alias("monetary"),
+        (F.col(f"later{place}") == 0).cast("int").alias("churned")) for place, day in enumerate(dates)])
+    rows = buyers.select("customer_id", F.explode(snapshots).alias("s")).select("customer_id", "s.*").where("frequency > 0")
+    return rows.join(customers.select("customer_id", "age", "loyalty_tier", "email_opt_in"), "customer_id", "left").select(
+        *rows.columns, F.coalesce("age", F.lit(default_age)).cast("int").alias("age"),
+        tier_score("loyalty_tier").alias("tier_score"), flag("email_opt_in").alias("email_opt"))
+
+
 def stratified_split(df: DataFrame, label: str = "label", key: str = "customer_id", test: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Adds split = 'test' for exactly round-half-up(test x c) rows of each class of c rows.

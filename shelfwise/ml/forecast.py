@@ -10,6 +10,7 @@ them (for a single series, the one row of statistics is solved directly).  Forec
 
 from __future__ import annotations
 
+from datetime import timedelta
 from statistics import NormalDist
 
 import numpy as np
@@ -68,26 +69,34 @@ def _solve(alpha: float, features: tuple[str, ...], keys: list[str]):
     return solve
 
 
+def normal_equations(target: str = "revenue", features: tuple[str, ...] = TREND_FEATURES) -> list[Column]:
+    """The sums of products that a ridge fit needs; those of two sets of rows add up to those of both."""
+    cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
+    y = F.col(target).cast("double")
+    sums = [F.sum(cols[i] * cols[j]).alias(f"_xx{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
+    return sums + [F.sum(cols[i] * y).alias(f"_xy{i}") for i in range(len(cols))]
+
+
+def solve_each(stats: DataFrame, by: list[str], features: tuple[str, ...] = TREND_FEATURES, alpha: float = 1.0) -> DataFrame:
+    """Ridge coefficients for each row of normal equations, named by ``by``."""
+    key_types = dict(stats.dtypes)
+    schema = ", ".join([f"{k} {key_types[k]}" for k in by] + ["b double"] + [f"w_{c} double" for c in features])
+    return stats.groupBy(*by).applyInPandas(_solve(alpha, features, by), schema)
+
+
 def fit_ridge(df: DataFrame, target: str = "revenue", features: tuple[str, ...] = TREND_FEATURES,
               alpha: float = 1.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Ridge coefficients (b, w_<feature>) per ``by`` group, minimising squared error + alpha |w|^2.
 
     Features are used unscaled and the intercept is not penalised.
     """
-    by = list(by)
-    cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
-    y = F.col(target).cast("double")
-    sums = [F.sum(cols[i] * cols[j]).alias(f"_xx{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
-    sums += [F.sum(cols[i] * y).alias(f"_xy{i}") for i in range(len(cols))]
+    sums = normal_equations(target, features)
     if not by:
         # a single series: its statistics are one row of model parameters, solved where they land
         row = df.agg(*sums).first()
         solved = _solve(alpha, features, [])(pd.DataFrame([row.asDict()]))
         return df.sparkSession.createDataFrame(solved)
-    stats = df.groupBy(*by).agg(*sums)
-    key_types = dict(stats.dtypes)
-    schema = ", ".join([f"{k} {key_types[k]}" for k in by] + ["b double"] + [f"w_{c} double" for c in features])
-    return stats.groupBy(*by).applyInPandas(_solve(alpha, features, by), schema)
+    return solve_each(df.groupBy(*by).agg(*sums), list(by), features, alpha)
 
 
 def linear_prediction(coef_prefix: str = "w_", features: tuple[str, ...] = TREND_FEATURES) -> Column:
@@ -144,22 +153,64 @@ def forecast_revenue(daily: DataFrame, horizon: int = 90, band: float = 0.15, al
         "horizon_total", F.sum("forecast").over(w))
 
 
-def forecast_interval(monthly: DataFrame, months: int = 3, level: float = 0.95) -> DataFrame:
-    """Linear trend on the monthly series (x = 0..n-1) with a normal prediction interval.
+def forecast_backtest(daily: DataFrame, ages: tuple[int, ...] = (360, 270, 180, 90), horizon: int = 90,
+                      band: float = 0.15, alpha: float = 1.0) -> DataFrame:
+    """How well the forecast would have done from several past dates, ``ages`` days before the last one.
+
+    ``daily`` has date, t and revenue.  From each origin the model is fitted to
+    the rows up to it and predicts the ``horizon`` days after it, which are
+    compared with the rows that exist.  The series is cut at the origins and
+    summed once; adding up the parts gives every origin its normal equations.
+    """
+    rows = materialize(daily.select("date", "t", F.col("revenue").cast("double").alias("revenue"), *month_indicators()))
+    last = rows.agg(F.max("date")).first()[0]
+    days = [] if last is None else sorted(last - timedelta(days=age) for age in ages)
+    origins = rows.sparkSession.createDataFrame([(day,) for day in days], "origin date")
+    part = F.lit(None).cast("date")
+    for day in reversed(days):
+        part = F.when(F.col("date") <= F.lit(day), F.lit(day)).otherwise(part)
+    sums = normal_equations()
+    names = [f"_xx{i}_{j}" for i in range(len(TREND_FEATURES) + 1) for j in range(i, len(TREND_FEATURES) + 1)]
+    names += [f"_xy{i}" for i in range(len(TREND_FEATURES) + 1)]
+    parts = rows.groupBy(part.alias("origin")).agg(*sums)
+    # one row per origin: a running sum in one small window
+    so_far = Window.orderBy("origin").rowsBetween(Window.unboundedPreceding, 0)
+    stats = materialize(origins.join(parts, "origin", "left").select(
+        "origin", *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(so_far).alias(c) for c in names]).where("_xx0_0 > 0"))
+    fits = solve_each(stats, ["origin"], alpha=alpha).join(stats.select("origin", F.col("_xx0_0").cast("int").alias("n")), "origin")
+
+    tested = F.filter(F.array(*[F.lit(day) for day in days]).cast("array<date>"),
+                      lambda day: (F.col("date") > day) & (F.col("date") <= F.date_add(day, horizon)))
+    later = rows.withColumn("origin", F.explode(tested)).join(F.broadcast(fits), "origin")
+    later = later.withColumn("t", F.col("n") - 1 + F.datediff("date", "origin")).withColumn("forecast", linear_prediction())
+    inside = F.col("revenue").between(F.col("forecast") * (1 - band), F.col("forecast") * (1 + band))
+    return later.groupBy("origin").agg(
+        F.first("n").alias("train_days"), F.count("*").cast("int").alias("test_days"), F.sum("revenue").alias("actual"),
+        F.sum("forecast").alias("forecast"),
+        (F.try_divide(F.sum(F.abs(F.col("forecast") - F.col("revenue"))), F.sum(F.abs("revenue"))) * 100).alias("error_pct"),
+        F.avg(inside.cast("double")).alias("band_share"))
+
+
+def forecast_interval(monthly: DataFrame, months: int = 3, level: float = 0.95, by: tuple[str, ...] = ()) -> DataFrame:
+    """Linear trend on each ``by`` group's monthly series (x = 0..n-1) with a normal prediction interval.
 
     ``monthly`` has month_start and y.  The fit uses Spark's regression
-    aggregates; the months after the last one get forecast and bounds.
+    aggregates; the months after the group's last one get forecast and bounds.
+    Bounds need three months, a forecast two; they are NULL without.
     """
     z = NormalDist().inv_cdf((1 + level) / 2)
-    indexed = monthly.withColumn("x", (F.row_number().over(Window.orderBy("month_start")) - 1).cast("double"))
-    stats = indexed.agg(F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"),
-                        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-                        F.regr_sxy("y", "x").alias("sxy"), F.count(F.lit(1)).alias("n"),
-                        F.avg("x").alias("xbar"), F.max("month_start").alias("last"))
-    s = F.sqrt((F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("month_start")) - 1
+    indexed = monthly.withColumn("x", place.cast("double"))
+    stats = indexed.groupBy(*by).agg(
+        F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"), F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("xbar"), F.max("month_start").alias("last"))
+    left = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), "sxx")
+    s = F.when(F.col("n") > 2, F.sqrt(F.try_divide(F.greatest(left, F.lit(0.0)), F.col("n") - 2)))
     fut = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"))
     x = (F.col("n") - 1 + F.col("k")).cast("double")
-    fc = F.col("a") + F.col("b") * x
-    half = F.lit(z) * s * F.sqrt(1 + 1 / F.col("n") + (x - F.col("xbar")) * (x - F.col("xbar")) / F.col("sxx"))
-    return fut.select(F.add_months("last", F.col("k")).alias("month_start"), fc.alias("forecast"),
+    fc = F.when(F.col("n") > 1, F.col("a") + F.col("b") * x)
+    half = F.lit(z) * s * F.sqrt(1 + 1 / F.col("n") + F.try_divide((x - F.col("xbar")) * (x - F.col("xbar")), "sxx"))
+    return fut.select(*by, F.add_months("last", F.col("k")).alias("month_start"), fc.alias("forecast"),
                       (fc - half).alias("lower"), (fc + half).alias("upper"))

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 EULER = 0.5772156649015329
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size int"
@@ -134,3 +134,66 @@ def detect_anomalies(daily: DataFrame, features=("revenue", "pct_vs_roll"), key:
     scored = score_isolation_forest(daily, nodes, psi, features)
     cut = scored.agg(F.percentile("anomaly_score", 1 - contamination)).scalar()
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > cut)
+
+
+def isolation_scores(x: np.ndarray, trees: int = 100, sample_size: int = 256, seed: int = 42) -> np.ndarray:
+    """Isolation-forest scores of the rows of a small table, from a forest grown on them.
+
+    All trees grow together, level by level: a node splits a random feature at a
+    random value between its sample's lowest and highest.
+    """
+    n = len(x)
+    psi = min(sample_size, n)
+    if psi < 2:
+        return np.ones(n)
+    rng = np.random.default_rng([seed, n])
+    sample = x[np.argsort(rng.random((trees, n)), axis=1)[:, :psi]]
+    tree = np.arange(trees)[:, None]
+    path = np.array([average_path(size) for size in range(psi + 1)])
+    length = np.zeros((trees, n))
+    # The node of each row in each tree; -1 once the row has reached a leaf.
+    of_sample, of_row = np.zeros((trees, psi), int), np.zeros((trees, n), int)
+    height = math.ceil(math.log2(psi))
+    for level in range(height + 1):
+        nodes = trees << level
+        inside = of_sample >= 0
+        at = ((tree << level) + of_sample)[inside]
+        size = np.bincount(at, minlength=nodes)
+        low, high = np.full((nodes, x.shape[1]), np.inf), np.full((nodes, x.shape[1]), -np.inf)
+        np.minimum.at(low, at, sample[inside])
+        np.maximum.at(high, at, sample[inside])
+        usable = high > low
+        feature = np.argmax(np.where(usable, rng.random(usable.shape), -1.0), axis=1)
+        leaf = ~usable.any(1) | (level == height)
+        edge = np.arange(nodes), feature
+        low, high = np.where(leaf, 0.0, low[edge]), np.where(leaf, 0.0, high[edge])
+        threshold = low + rng.random(nodes) * (high - low)
+
+        def step(node: np.ndarray, values: np.ndarray) -> np.ndarray:
+            place = (tree << level) + np.maximum(node, 0)
+            right = np.take_along_axis(values, feature[place][..., None], 2)[..., 0] >= threshold[place]
+            return np.where((node < 0) | leaf[place], -1, 2 * node + right)
+
+        place = (tree << level) + np.maximum(of_row, 0)
+        ends = (of_row >= 0) & leaf[place]
+        length[ends] = level + path[size[place[ends]]]
+        of_sample, of_row = step(of_sample, sample), step(of_row, np.broadcast_to(x, (trees, *x.shape)))
+    return np.power(2.0, -length.mean(0) / average_path(psi))
+
+
+def detect_anomalies_by(daily: DataFrame, by: str, features=("revenue", "pct_vs_roll"), key: str = "date",
+                        contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42) -> DataFrame:
+    """Isolation-forest scores and flags of every ``by`` group, judged by a forest and a cut of its own.
+
+    For many series of calendar size: each is one pandas group of at most a row
+    per day, and groups run in parallel.  A group's result depends on its own
+    rows alone.  The flag marks scores above the group's interpolated
+    (1 - contamination) percentile.
+    """
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(key)
+        score = isolation_scores(rows[list(features)].to_numpy(dtype=float), trees, sample_size, seed)
+        return rows.assign(anomaly_score=score, is_anomaly=score > np.quantile(score, 1 - contamination))
+
+    schema = StructType(daily.schema.fields + [StructField("anomaly_score", DoubleType()), StructField("is_anomaly", BooleanType())])
+    return daily.groupBy(by).applyInPandas(judge, schema)

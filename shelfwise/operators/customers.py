@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import (WALK_IN_CUSTOMER, div_half_up, full_name, lit_date, pct, ratio,
                                          rfm_segment)
 from shelfwise.operators.ranking import global_row_number, ntile_of
+from shelfwise.operators.sampling import mark_per_group
 from shelfwise.session import materialize
 
 MONEY = "decimal(22,2)"
@@ -201,6 +202,41 @@ def churn_by_recency(customers: DataFrame, lines: DataFrame, as_of="2024-12-31",
             .orderBy(F.col("days_inactive").desc(), "customer_id"))
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """How many buyers keep buying, per month of their first purchase and month since then.
+
+    Each cohort has a row for every month up to the latest sale, also for those
+    without a purchase.  Lines are reduced to one row per buyer and month first.
+    """
+    active = materialize(buyer_lines(lines).groupBy("customer_id", F.trunc("date", "month").alias("month"))
+                         .agg(F.sum("total_revenue").alias("spent")))
+    joined = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    # At most one row per pair of months from here on.
+    cells = materialize(active.join(joined, "customer_id").groupBy("cohort_month", since)
+                        .agg(F.count("*").alias("active_customers"), F.sum("spent").alias("revenue")))
+    last = active.agg(F.max("month")).scalar()
+    grid = cells.where("months_since = 0").select(
+        "cohort_month", F.col("active_customers").alias("cohort_size"),
+        F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))).alias("months_since"))
+    return grid.join(cells, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        ratio(F.coalesce("active_customers", F.lit(0)), "cohort_size").alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+
+
+def campaign_lists(rfm: DataFrame, customers: DataFrame, control: float = 0.1, seed: int = 42) -> DataFrame:
+    """Customers who agreed to e-mails, with their segment's offer, and whether they are held back from the mailing.
+
+    Of each segment exactly the share ``control``, rounded down, is held back to
+    measure the effect.  An address must hold more than white space.
+    """
+    reachable = customers.where("email_opt_in").where(F.col("email").rlike(r"\S")).select("customer_id", "email")
+    members = materialize(rfm.select("customer_id", "segment").join(reachable, "customer_id"))
+    drawn = mark_per_group(members, ["segment"], control, "customer_id", seed, "in_control")
+    return segment_actions(drawn).select("customer_id", "email", "segment", "action", "priority", "in_control")
+
+
 def segment_distribution(rfm: DataFrame) -> DataFrame:
     """Per segment: customers, percent of all scored customers and mean monetary."""
     agg = rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
@@ -383,7 +419,8 @@ def key_influencers(lines: DataFrame, stores: DataFrame, products: DataFrame, cu
     overall = combos.agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")).first()
     all_rev, all_n = F.lit(overall["rev"]), F.lit(overall["n"])
     mean_with = ratio("rev", "n")
-    mean_without = ratio(all_rev - F.col("rev"), all_n - F.col("n"))
+    # a value whose lines all lack revenue takes nothing from the others
+    mean_without = ratio(all_rev - F.coalesce("rev", F.lit(0)), all_n - F.col("n"))
     out = per_value.select("factor", "value", F.col("lines").cast("bigint").alias("lines"),
                            mean_with.alias("mean_with"), mean_without.alias("mean_without"))
     out = out.withColumn("effect", F.col("mean_with") - F.col("mean_without"))

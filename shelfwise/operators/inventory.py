@@ -46,6 +46,28 @@ def reorder_alerts(inv: DataFrame, stores: DataFrame, products: DataFrame, as_of
             .orderBy("qty_on_hand", "inventory_id"))
 
 
+def supplier_orders(inv: DataFrame, lines: DataFrame, stores: DataFrame, products: DataFrame, as_of="2024-12-31",
+                    days: int = 30, history_days: int = 365) -> DataFrame:
+    """What to order for each reorder alert: enough to sell for ``days`` days and still hold the reorder level.
+
+    Sales of the last ``history_days`` days are reduced to one row per store and
+    product before they meet the alerts.
+    """
+    end = lit_date(as_of)
+    low = (inv.where(F.col("qty_on_hand") <= F.col("reorder_level")).join(stores.select("store_id"), "store_id")
+           .join(products.select("product_id", "supplier", "unit_cost"), "product_id"))
+    sold = (lines.where((F.col("date") >= F.date_sub(end, history_days - 1)) & (F.col("date") <= end))
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_sold")))
+    missing = (F.col("reorder_level") - F.col("qty_on_hand")).cast("bigint")
+    units = F.coalesce("_sold", F.lit(0)).cast("bigint")
+    # Rounded up once, in whole numbers.
+    order = F.expr(f"(units_365 * {days} + missing * {history_days} + {history_days - 1}) div {history_days}")
+    return (low.join(sold, ["store_id", "product_id"], "left").withColumn("units_365", units).withColumn("missing", missing)
+            .withColumn("order_units", order)
+            .select("inventory_id", "supplier", "store_id", "product_id", "units_365", "order_units",
+                    (F.col("order_units") * F.col("unit_cost")).cast(MONEY).alias("order_cost")))
+
+
 def top_inventory_alerts(inv: DataFrame, stores: DataFrame, products: DataFrame, n: int = 60) -> DataFrame:
     """The n rows labelled Low Stock or Out of Stock with the lowest quantity."""
     flagged = inv.where(F.col("status").isin(LOW_STOCK, OUT_OF_STOCK))

@@ -93,7 +93,8 @@ def regional_performance(lines: DataFrame, stores: DataFrame, products: DataFram
     Regions without sales in both years, and a NULL region, drop out.  The
     TOTAL row sums the kept regions and recomputes margin, distinct
     customers and mean line value from their lines; with ``compat`` it adds
-    the regional customer counts and averages the regional means instead.
+    the regional customer counts and averages the regional means, over lines
+    with revenue, instead.  Regions then also need a line with a category.
     """
     s = stores.select("store_id", "region")
     cur = (_between_years(lines, year, year).join(s, "store_id")
@@ -102,31 +103,36 @@ def regional_performance(lines: DataFrame, stores: DataFrame, products: DataFram
     # feed the regional figures, the top category and the TOTAL row's distinct customers
     cell = materialize(cur.groupBy("region", "category", "customer_id")
                        .agg(F.sum("total_revenue").alias("_r"), F.sum("gross_profit").alias("_p"),
-                            F.count(F.lit(1)).alias("_n")))
+                            F.count(F.lit(1)).alias("_n"), F.count("total_revenue").alias("_v")))
     per_cust = cell.groupBy("region", "customer_id").agg(F.sum("_r").alias("_r"), F.sum("_p").alias("_p"),
-                                                         F.sum("_n").alias("_n"))
+                                                         F.sum("_n").alias("_n"), F.sum("_v").alias("_v"))
     reg = per_cust.groupBy("region").agg(F.sum("_r").cast(MONEY).alias("revenue"), F.sum("_p").cast(MONEY).alias("profit"),
-                                         F.sum("_n").alias("txns"), F.count("customer_id").alias("customers"))
+                                         F.sum("_n").alias("txns"), F.count("customer_id").alias("customers"),
+                                         F.sum("_v").alias("_valued"))
     prev = (_between_years(lines, year - 1, year - 1).join(s, "store_id").groupBy("region")
             .agg(F.sum("total_revenue").alias("_prev")))
     counts = stores.groupBy("region").agg(F.count(F.lit(1)).alias("store_count"))
     top = top_category_by_region(cell.withColumnRenamed("_r", "total_revenue"))
     kept = (reg.where(F.col("region").isNotNull()).join(prev, "region").join(top, "region", "left")
             .join(counts, "region", "left"))
+    if compat:
+        kept = kept.where("top_category is not null")
     regions = kept.select("region", "revenue", "profit", ratio("profit", "revenue").alias("margin"), "txns",
                           "customers", ratio("revenue", "txns").alias("aov"),
                           ratio(F.col("revenue") - F.col("_prev"), "_prev").alias("yoy"), "top_category",
                           F.col("store_count").cast("bigint").alias("store_count"))
     kept_regions = kept.select("region")
     if compat:
-        total_customers = regions.agg(F.sum("customers")).scalar()
-        total_aov = regions.agg(F.avg("aov")).scalar()
+        total_customers = F.coalesce(regions.agg(F.sum("customers")).scalar(), F.lit(0))
+        total_aov = kept.agg(F.avg(ratio("revenue", "_valued"))).scalar()
     else:
         total_customers = (per_cust.join(kept_regions, "region", "left_semi").where(F.col("customer_id").isNotNull())
                            .agg(F.count_distinct("customer_id"))).scalar()
         total_aov = None
     total = regions.agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("profit").cast(MONEY).alias("profit"),
                         F.sum("txns").alias("txns"), F.sum("store_count").cast("bigint").alias("store_count"))
+    if compat:
+        total = total.select(*[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in total.dtypes])
     total = total.select(F.lit("TOTAL").alias("region"), "revenue", "profit", ratio("profit", "revenue").alias("margin"),
                          "txns", total_customers.cast("bigint").alias("customers"),
                          (total_aov if total_aov is not None else ratio("revenue", "txns")).alias("aov"),

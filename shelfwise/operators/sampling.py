@@ -31,24 +31,32 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     return keyed.orderBy("_h", key).limit(n).drop("_h")
 
 
-def sample_per_group(df: DataFrame, by: list[str], fraction: float, key: str, seed: int = 42) -> DataFrame:
-    """floor(fraction x size) rows of every group, chosen by a seeded hash of the key.
-
-    A distributed row number over (group, hash, key) and the group sizes
-    replace a per-group window, so one very large group is still split
-    across tasks.
+def mark_per_group(df: DataFrame, by: list[str], fraction: float, key: str, seed: int = 42, name: str = "sampled") -> DataFrame:
+    """Adds whether a row is among the floor(fraction x size) rows drawn from its group by a seeded hash of ``key``.
+
+    Rows are counted per group and range of the hash.  The counts show in which
+    range the group's cut falls; ranges before it are drawn whole, and only
+    within it does the order of the rows matter.  So a group that holds most of
+    all rows is spread over as many tasks as it has ranges.  The choice depends
+    on keys and seed alone, never on partitioning.
     """
-    h = F.xxhash64(F.col(key), F.lit(seed))
-    numbered = global_row_number(df.withColumn("_h", h), [*[F.col(c) for c in by], F.col("_h"), F.col(key)], "_i")
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per group: offsets come from a running count over the (much smaller) group table
-    starts = sizes.select(*by, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"),
-                          F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction)))).alias("_k"))
-    cond = [numbered[c].eqNullSafe(starts[c]) for c in by]
-    j = numbered.join(starts, cond)
-    keep = (F.col("_i") - F.col("_start")) < F.col("_k")
-    return j.where(keep).select(*[numbered[c] for c in df.columns])
+    hashed = df.withColumn("_hash", F.xxhash64(F.col(key), F.lit(seed))).withColumn("_range", F.shiftright("_hash", 48))
+    ranges = hashed.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by], "_range").count()
+    group = Window.partitionBy(*[f"_by_{c}" for c in by])
+    wanted = F.floor(F.sum("count").over(group).cast("decimal(20,0)") * F.lit(Decimal(str(fraction))))
+    before = F.sum("count").over(group.orderBy("_range")) - F.col("count")
+    cuts = (ranges.withColumn("_rest", wanted - before).where((F.col("_rest") > 0) & (F.col("_rest") <= F.col("count")))
+            .drop("count").withColumnRenamed("_range", "_cut"))
+    same = [hashed[c].eqNullSafe(cuts[f"_by_{c}"]) for c in by]
+    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_hash", key))
+    drawn = (F.col("_range") < F.col("_cut")) | ((F.col("_range") == F.col("_cut")) & (F.col("_place") <= F.col("_rest")))
+    return (hashed.join(cuts, same, "left").withColumn("_place", place)
+            .select(*df.columns, F.coalesce(drawn, F.lit(False)).alias(name)))
+
+
+def sample_per_group(df: DataFrame, by: list[str], fraction: float, key: str, seed: int = 42) -> DataFrame:
+    """floor(fraction x size) rows of every group, chosen as by ``mark_per_group``."""
+    return mark_per_group(df, by, fraction, key, seed, "_drawn").where("_drawn").drop("_drawn")
 
 
 def _primes_above(start: int, count: int) -> list[int]:

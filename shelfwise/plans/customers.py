@@ -40,6 +40,22 @@ def rfm_scores_job(spark: SparkSession, data_dir: str, output_path: str | None =
     return spark.read.parquet(path)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, retention and revenue per month of first purchase and month since then."""
+    t = StarTables(spark, data_dir)
+    return ops.cohort_retention(t.lines("date", "customer_id", "total_revenue"))
+
+
+def campaign_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None, control: float = 0.1) -> DataFrame:
+    """Writes a mailing list per RFM segment, and the control group that gets no mail; returns both together."""
+    t = StarTables(spark, data_dir)
+    out = output_dir or fresh_path(spark, "campaign")
+    found = materialize(ops.campaign_lists(rfm_scores(spark, data_dir), t.customers(), control))
+    found.where("not in_control").drop("in_control").write.mode("overwrite").partitionBy("segment").parquet(f"{out}/mailing")
+    found.where("in_control").drop("in_control").write.mode("overwrite").parquet(f"{out}/control")
+    return found
+
+
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, share of base and mean spend per RFM segment."""
     return ops.segment_distribution(rfm_scores(spark, data_dir))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import inventory as ops
+from shelfwise.session import fresh_path
 from shelfwise.sources.tables import StarTables
 
 
@@ -26,6 +28,21 @@ def reorder_alerts(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
     return ops.reorder_alerts(t.inventory(), t.stores(), t.products(), as_of)
 
 
+def supplier_orders(spark: SparkSession, data_dir: str, output_path: str | None = None, as_of: str = "2024-12-31",
+                    days: int = 30) -> DataFrame:
+    """Writes one order list per supplier, each in a folder of its own, and returns all of them.
+
+    Products without a supplier have a list of their own.
+    """
+    t = StarTables(spark, data_dir)
+    orders = ops.supplier_orders(t.inventory("store_id", "product_id", "qty_on_hand", "reorder_level"),
+                                 t.lines("date", "store_id", "product_id", "quantity"), t.stores(), t.products(), as_of, days)
+    path = output_path or fresh_path(spark, "supplier_orders")
+    name = F.coalesce(F.concat(F.lit("supplier "), "supplier"), F.lit("unknown"))
+    orders.withColumn("order_list", name).repartition("order_list").write.mode("overwrite").partitionBy("order_list").parquet(path)
+    return spark.read.parquet(path).drop("order_list")
+
+
 def top_inventory_alerts(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
     """The lowest-quantity rows labelled Low Stock or Out of Stock."""
     t = StarTables(spark, data_dir)

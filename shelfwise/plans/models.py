@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,33 +46,67 @@ def train(spark: SparkSession, data_dir: str, seed: int = 42,
 def churn_scores_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Trains the churn model, writes the churn_scores table and returns it read back.
 
-    The model's quality is saved beside the scores: ``<path>-auc`` has the ROC
-    AUC on held-out customers, ``<path>-importance`` the weight of each feature.
+    What else the fit gives is saved beside the scores, so that no other job
+    has to repeat it: ``<path>-auc`` has the ROC AUC on held-out customers,
+    ``<path>-importance`` the weight of each feature.
     """
-    model, rfm = train(spark, data_dir)
     path = output_path or fresh_path(spark, "churn_scores")
+    save_churn_scores(spark, data_dir, path)
+    return spark.read.parquet(path)
+
+
+def save_churn_scores(spark: SparkSession, data_dir: str, path: str, lines: DataFrame | None = None) -> DataFrame:
+    """Trains the churn model and saves all of its results; returns the RFM scores it was trained on."""
+    model, rfm = train(spark, data_dir, lines=lines)
     churn.score_churn(model, rfm).write.mode("overwrite").parquet(path)
     churn.held_out_auc(model).write.mode("overwrite").parquet(f"{path}-auc")
     churn.feature_importance(model).write.mode("overwrite").parquet(f"{path}-importance")
     model.release()
-    return spark.read.parquet(path)
+    return rfm
 
 
-def churn_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out rows, positives and ROC AUC of the churn model."""
+def churn_model_auc(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Held-out rows, positives and ROC AUC of the churn model whose scores lie at ``scores_path``, or of a new one."""
+    if scores_path is not None:
+        return spark.read.parquet(f"{scores_path}-auc")
     model, _ = train(spark, data_dir)
     result = materialize(churn.held_out_auc(model))
     model.release()
     return result
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each churn feature, ascending."""
+def feature_importance(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Impurity importance of each feature, ascending, in the churn model saved at ``scores_path`` or a new one."""
+    if scores_path is not None:
+        return spark.read.parquet(f"{scores_path}-importance").orderBy("importance", "feature")
     model, _ = train(spark, data_dir)
     model.release()
     return churn.feature_importance(model)
 
 
+def churn_backtest(spark: SparkSession, data_dir: str, output_path: str | None = None, window: int = 90) -> DataFrame:
+    """Trains churn prediction on an earlier snapshot and scores the customers of a later one.
+
+    The later snapshot lies ``window`` days before the last sale and the earlier
+    one as long before it, so the model learns from nothing that happened after
+    the date it is tested at.  Writes the scored snapshot and, as
+    ``<path>-auc``, the ROC AUC against who then stopped buying.
+    """
+    t = StarTables(spark, data_dir)
+    # The last date is the same with and without repeated lines.
+    last = t.raw("fact_transactions").agg(F.max("date")).first()[0]
+    earlier, later = last - timedelta(days=2 * window), last - timedelta(days=window)
+    rows = churn.churn_snapshots(t.lines("date", "customer_id", "total_revenue"), t.customers(), [earlier, later], window)
+    split = F.when(F.col("snapshot") == F.lit(earlier), "train").otherwise("test")
+    model = churn.train_churn_model(materialize(rows.withColumn("label", F.col("churned")).withColumn("split", split)), churn.BEHAVIOUR)
+    path = output_path or fresh_path(spark, "churn_backtest")
+    model.scored.where("split = 'test'").select(
+        "customer_id", "recency", "frequency", "monetary", "churned", "churn_probability").write.mode("overwrite").parquet(path)
+    churn.held_out_auc(model).write.mode("overwrite").parquet(f"{path}-auc")
+    model.release()
+    return spark.read.parquet(path)
+
+
 def _daily(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
     t = StarTables(spark, data_dir)
     lines = t.lines("date", *by, "total_revenue")
@@ -105,6 +141,11 @@ def store_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 90
     return out.select("store_id", "date", "t", "forecast", "lower", "upper")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
+    """The error of the revenue forecast from four past dates."""
+    return forecast.forecast_backtest(_daily(spark, data_dir).withColumn("revenue", F.coalesce("revenue", F.lit(0.0))), horizon=horizon)
+
+
 def forecast_interval(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Three-month linear-trend forecast of monthly revenue with a 95% interval."""
     t = StarTables(spark, data_dir)
@@ -113,8 +154,24 @@ def forecast_interval(spark: SparkSession, data_dir: str, months: int = 3) -> Da
     return forecast.forecast_interval(monthly, months)
 
 
+def store_forecast_interval(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Three-month linear-trend forecast of every store's monthly revenue with a 95% interval."""
+    t = StarTables(spark, data_dir)
+    monthly = (t.lines("date", "store_id", "total_revenue").where("store_id is not null")
+               .groupBy("store_id", F.trunc("date", "month").alias("month_start"))
+               .agg(F.coalesce(F.sum("total_revenue").cast("double"), F.lit(0.0)).alias("y")))
+    return forecast.forecast_interval(monthly, months, by=("store_id",))
+
+
 def detect_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
     """Isolation-forest flags for the most isolated days by revenue and rolling deviation."""
     daily = timeseries.rolling_deviation(_daily(spark, data_dir)).select("date", "revenue", "pct_vs_roll")
     out = isolation.detect_anomalies(materialize(daily), contamination=contamination)
     return out.select("date", "revenue", "pct_vs_roll", "anomaly_score", "is_anomaly")
+
+
+def store_isolation_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
+    """Every store's most isolated days, judged against that store's own history."""
+    daily = _daily(spark, data_dir, ("store_id",)).withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    daily = timeseries.rolling_deviation(daily, by=("store_id",)).select("store_id", "date", "revenue", "pct_vs_roll")
+    return isolation.detect_anomalies_by(daily, "store_id", contamination=contamination)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.ml import churn
 from shelfwise.operators import customers, inventory, sales, timeseries, topk
@@ -31,6 +32,13 @@ def regional_performance(spark: SparkSession, data_dir: str, year: int = 2024) -
         t.stores(), t.products(), year)
 
 
+def regional_total_compat(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """The TOTAL row with added-up customer counts and averaged line values, to reconcile with older reports."""
+    t = StarTables(spark, data_dir)
+    lines = t.lines("date", "store_id", "product_id", "customer_id", "total_revenue", "gross_profit")
+    return ops.regional_performance(lines, t.stores(), t.products(), year, compat=True).where("region = 'TOTAL'")
+
+
 def monthly_kpi_report(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
     """Six KPI rows for one month."""
     t = StarTables(spark, data_dir)
@@ -52,6 +60,26 @@ def kpi_narrative(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
                              t.customers("customer_id"), year)
 
 
+def churn_scores_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                               scores_path: str | None = None) -> DataFrame:
+    """Writes the report's two customer tables from saved churn scores and returns the segment summary.
+
+    The scores are those that ``churn_scores_job`` saved at ``scores_path``;
+    without a path that job's model is trained and saved first.
+    """
+    out = output_dir or fresh_path(spark, "customer_tables")
+    t = StarTables(spark, data_dir)
+    if scores_path is None:
+        scores_path = fresh_path(spark, "churn_scores")
+        rfm = models.save_churn_scores(spark, data_dir, scores_path)
+    else:
+        rfm = materialize(customers.rfm_scores(t.lines("date", "customer_id", "total_revenue")))
+    intel = customers.customer_intelligence(rfm, spark.read.parquet(scores_path), t.customers())
+    customers.segment_summary(intel).write.mode("overwrite").parquet(f"{out}/segment_summary")
+    customers.top_at_risk_customers(intel).write.mode("overwrite").parquet(f"{out}/top_at_risk_customers")
+    return spark.read.parquet(f"{out}/segment_summary").orderBy(F.col("avg_monetary").desc(), "segment")
+
+
 def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024,
                       churn_scores_path: str | None = None) -> DataFrame:
     """Writes the ten tables of the yearly management report and returns (table_name, row_count).

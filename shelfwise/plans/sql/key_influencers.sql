@@ -31,7 +31,7 @@ u AS (SELECT 'region' AS factor, region AS value, total_revenue FROM j
 v AS (SELECT factor, value, count(*) AS lines, sum(total_revenue) AS rev, count(total_revenue) AS n
       FROM u WHERE value IS NOT NULL GROUP BY factor, value),
 o AS (SELECT v.factor, v.value, CAST(v.lines AS BIGINT) AS lines, v.rev::DOUBLE / NULLIF(v.n::DOUBLE, 0) AS mean_with,
-             (tot.rev - v.rev)::DOUBLE / NULLIF((tot.n - v.n)::DOUBLE, 0) AS mean_without
+             (tot.rev - coalesce(v.rev, 0))::DOUBLE / NULLIF((tot.n - v.n)::DOUBLE, 0) AS mean_without
       FROM v, tot)
 SELECT factor, value, lines, mean_with, mean_without, mean_with - mean_without AS effect,
        CAST(rank() OVER (ORDER BY mean_with - mean_without DESC NULLS LAST) AS INTEGER) AS rank

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.customers import buyer_lines
-from shelfwise.session import materialize
+from shelfwise.session import fresh_path
 
 
 def basket_products(lines: DataFrame) -> DataFrame:
@@ -26,8 +26,11 @@ def basket_products(lines: DataFrame) -> DataFrame:
 
 def basket_pairs(lines: DataFrame, n: int = 20) -> DataFrame:
     """The n product pairs (a < b) with the highest co-purchase count, ties by product ids."""
-    # both sides of the self-join read one materialised copy instead of reducing the lines twice
-    items = materialize(basket_products(lines))
+    # both sides of the self-join read one stored copy instead of reducing the lines twice; it is
+    # nearly as long as the sales table, so it is kept in columns
+    path = fresh_path(lines.sparkSession, "baskets")
+    basket_products(lines).write.parquet(path)
+    items = lines.sparkSession.read.parquet(path)
     a = items.select("customer_id", "date", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     b = items.select("customer_id", "date", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
     pairs = (a.join(b, ["customer_id", "date"]).where(F.col("product_a") < F.col("product_b"))

@@ -1,12 +1,10 @@
 """Schema rule checks: keys, not-null, foreign keys, value ranges and text widths.
 
-Each table is scanned once for all of its row-level rules (not-null, range,
-width): every row carries the list of rules it breaks, and only breaking
-rows go on.  Key uniqueness needs one aggregation on the key per table and
-every foreign key one anti join against the distinct referenced keys.  The
-violating rows, with their table, rule and column and the row as JSON, form
-the quarantine table; the counts come from it, plus the key formula (rows
-minus distinct keys plus NULL keys) for primary keys.
+The keys of each table are read first, to find the values that are repeated
+or dangle.  These few values then meet the whole rows in the one pass that also
+checks the row-level rules (not-null, range, width).  The violating rows, with
+their table, rule and column and the row as JSON, form the quarantine table,
+and the counts come from it.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.operators.common import broadcast_if_small
+from shelfwise.session import materialize
 
 
 def _record() -> Column:
@@ -47,85 +47,72 @@ def rule_list(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
     return out
 
 
-def _row_rule_violations(table: str, df: DataFrame) -> DataFrame | None:
-    rules = row_rules(table, df.columns)
-    if not rules:
-        return None
+def _foreign_keys(table: str, tables: dict[str, DataFrame]) -> dict[str, tuple[str, str]]:
+    """The table's foreign key columns whose referenced table is at hand."""
+    return {c: ref for (t, c), ref in schemas.FOREIGN_KEYS.items() if t == table and ref[0] in tables}
+
+
+def bad_keys(table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Key values that break a rule: (rule, column_name, value) of repeated primary keys and dangling foreign keys.
+
+    Only keys are read.  They are counted first, so a customer with a tenth of
+    all lines is one row when it meets the referenced table.
+    """
+    df, key = tables[table], schemas.PRIMARY_KEYS[table]
+    repeated = df.groupBy(F.col(key).cast("string").alias("value")).count().where("count > 1 and value is not null")
+    found = [repeated.select(F.lit("pk").alias("rule"), F.lit(key).alias("column_name"), "value")]
+    references = _foreign_keys(table, tables)
+    if references:
+        fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in references])
+        used = materialize(df.select(F.explode(fields).alias("field")).select("field.*").where("value is not null").distinct())
+        for column, (ref_table, ref_column) in references.items():
+            known = tables[ref_table].select(F.col(ref_column).cast("string").alias("value"))
+            dangling = used.where(F.col("column_name") == column).join(known, "value", "left_anti")
+            found.append(dangling.select(F.lit("fk").alias("rule"), "column_name", "value"))
+    return materialize(reduce(DataFrame.unionByName, found))
+
+
+def _violations(table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every violating row of a table, once per broken rule, from one read of whole rows."""
+    df, key = tables[table], schemas.PRIMARY_KEYS[table]
+    wrong = bad_keys(table, tables)
+    checked = df.select("*", _record().alias("_record"))
+    rules = [("pk", key, F.col(key).isNull()), *row_rules(table, df.columns)]
+    for rule, column in [("pk", key), *[("fk", c) for c in _foreign_keys(table, tables)]]:
+        name = f"_{rule}_{column}"
+        values = wrong.where((F.col("rule") == rule) & (F.col("column_name") == column)).select(F.col("value").alias(name))
+        checked = checked.join(broadcast_if_small(values), F.col(column).cast("string") == F.col(name), "left")
+        rules.append((rule, column, F.col(name).isNotNull()))
     broken = F.filter(F.array(*[F.when(pred, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
                                 for rule, column, pred in rules]), lambda x: x.isNotNull())
-    return (df.select(broken.alias("_broken"), _record().alias("record"))
-            .where(F.size("_broken") > 0)
+    return (checked.select(broken.alias("_broken"), F.col("_record").alias("record")).where(F.size("_broken") > 0)
             .select(F.lit(table).alias("table_name"), F.explode("_broken").alias("_b"), "record")
             .select("table_name", "_b.rule", "_b.column_name", "record"))
 
 
-def _key_violations(table: str, df: DataFrame) -> DataFrame:
-    key = schemas.PRIMARY_KEYS[table]
-    dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-    bad = df.join(dup_keys, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
-    return bad.select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.lit(key).alias("column_name"),
-                      _record().alias("record"))
-
-
-def _foreign_key_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    parts = []
-    for (table, column), (ref_table, ref_column) in schemas.FOREIGN_KEYS.items():
-        if table not in tables or ref_table not in tables:
-            continue
-        refs = tables[ref_table].select(F.col(ref_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        df = tables[table]
-        missing = df.where(F.col(column).isNotNull()).join(refs, F.col(column) == F.col("_ref"), "left_anti")
-        parts.append(missing.select(F.lit(table).alias("table_name"), F.lit("fk").alias("rule"),
-                                    F.lit(column).alias("column_name"), _record().alias("record")))
-    return parts
-
-
 def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violating row as (table_name, rule, column_name, record) with the row as JSON.
 
     A row breaking several rules appears once per rule; every copy of a
     repeated key is set aside under ``pk``.
     """
-    parts = []
-    for table, df in tables.items():
-        parts.append(_key_violations(table, df))
-        rows = _row_rule_violations(table, df)
-        if rows is not None:
-            parts.append(rows)
-    parts += _foreign_key_violations(tables)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def key_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key violations per table: rows minus distinct non-NULL keys, plus NULL keys."""
-    parts = []
-    for table, df in tables.items():
-        key = schemas.PRIMARY_KEYS[table]
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_key.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1)), F.lit(0)).alias("_extra"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"))
-            .select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"), F.lit(key).alias("column_name"),
-                    (F.col("_extra") + F.col("_nulls")).cast("bigint").alias("violations")))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_violations(table, tables) for table in tables])
 
 
 def constraint_violations(tables: dict[str, DataFrame], quarantine: DataFrame | None = None) -> DataFrame:
-    """Violation counts per (table, rule, column), zero counts included.
+    """Violation counts per (table, rule, column), zero counts included, counted from ``quarantine`` (built when not given).
 
-    Row-rule and foreign-key counts are counted from ``quarantine`` (built
-    when not given); primary keys use the key formula.
+    Of the rows that share a primary key all but one count; so does every row without a key.
     """
     spark = next(iter(tables.values())).sparkSession
     q = quarantine if quarantine is not None else quarantine_rows(tables)
-    counted = (q.where(F.col("rule") != "pk").groupBy("table_name", "rule", "column_name")
-               .agg(F.count(F.lit(1)).alias("violations")))
-    checks = spark.createDataFrame([r for r in rule_list(tables) if r[1] != "pk"],
-                                   "table_name string, rule string, column_name string")
-    others = (checks.join(counted, ["table_name", "rule", "column_name"], "left")
-              .select("table_name", "rule", "column_name",
-                      F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
-    return key_counts(tables).unionByName(others)
+    key = F.when(F.col("rule") == "pk", F.from_json("record", "map<string,string>")[F.col("column_name")])
+    counted = (q.withColumn("key", key).groupBy("table_name", "rule", "column_name", "key").count()
+               .groupBy("table_name", "rule", "column_name")
+               .agg((F.sum("count") - F.count("key")).alias("violations")))
+    checks = spark.createDataFrame(rule_list(tables), "table_name string, rule string, column_name string")
+    return (checks.join(counted, ["table_name", "rule", "column_name"], "left")
+            .select("table_name", "rule", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

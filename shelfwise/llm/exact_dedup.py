@@ -61,14 +61,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Of equal texts the row with the smallest doc_id stays; rows that repeat
     both a doc_id and its text count as copies too.
     """
-    text_hash = F.sha2(normalized(F.col("text")), 256)
     gone = materialize(label_copies(docs).where("not kept")
-                       .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash"),
-                               F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_again")).distinct())
-    marked = docs.withColumn("_text_hash", text_hash).join(
-        broadcast_if_small(gone), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    stay = marked.where("_hash is null").select(*docs.columns)
-    if gone.where("_again").isEmpty():
+                       .select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("hash"),
+                               F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("again")).distinct())
+    # As one column, the documents can have columns of any name.
+    marked = docs.select(F.struct("*").alias("doc"), F.sha2(normalized(F.col("text")), 256).alias("text_hash")).join(
+        broadcast_if_small(gone), F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    stay = marked.where("hash is null").select("doc.*")
+    if gone.where("again").isEmpty():
         return stay
     # Rows repeated with their doc_id: one of each stays.
-    return stay.unionByName(marked.where("_again").dropDuplicates(["_id", "_hash"]).select(*docs.columns))
+    return stay.unionByName(marked.where("again").dropDuplicates(["id", "hash"]).select("doc.*"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 BACKOFF = math.log(0.4)
 # Words of a block of documents, about, and of the whole corpus for each cell of the count tables.
-BLOCK_WORDS = 300_000
+BLOCK_WORDS = 600_000
 CELL_WORDS = 2_000_000
 # With fewer cells, small corpora would not fill a cluster; a power of two.
 FEWEST_CELLS = 128

@@ -117,9 +117,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     that doc_id all stay.
     """
     gone = materialize(_grouped(docs, words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                       .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(broadcast_if_small(gone, 2_000_000), F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+                       .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
+    # As one column, the documents can have columns of any name.
+    return docs.select(F.struct("*").alias("doc")).join(
+        broadcast_if_small(gone, 2_000_000), F.col("doc.doc_id").eqNullSafe(F.col("id"))
+        & (F.xxhash64("doc.text") == F.col("hash")), "left_anti").select("doc.*")
 
 
 def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:

@@ -21,6 +21,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def labels_of(host: str) -> Column:
+    """The number of labels in a host name, the parts between its dots."""
+    return F.length(host) - F.length(F.translate(host, ".", "")) + 1
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judges the column url of ``pages`` by rules (host, path, verdict).
 
@@ -31,30 +36,33 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     without a rule) to every row; existing columns of these names are replaced.
     A null url, or one without ://, has an empty host and path.
 
-    Each distinct host and beginning of a path is expanded into every host
-    suffix joined with every path prefix a rule may have.  Expressions meet the
-    rules on 32 bits of their digest; the full digest then confirms.
+    Each distinct host and beginning of a path is expanded into the host
+    suffixes joined with the path prefixes that have as many labels and
+    characters as those of some rule.  Expressions meet the rules on 32 bits of
+    their digest; the full digest then confirms.
     """
     rules = materialize(rules.where("host is not null and path is not null")
                         .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
                         .select(F.concat("host", "path").alias("rule"), "verdict", F.length("path").alias("cut"),
+                                labels_of("host").alias("labels"),
                                 F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest"))
                         .withColumn("short", F.substring("digest", 1, 8)))
-    # Lengths of rule paths: no more of them than a path has characters.
-    cuts = sorted(r["cut"] for r in rules.select("cut").distinct().collect())
+    # Sizes of rules: labels of the host and characters of the path.
+    shapes = sorted((r["labels"], r["cut"]) for r in rules.select("labels", "cut").distinct().collect())
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    parts = pages.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn(
-        "_start", F.substring("path", 1, max(cuts, default=0)))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    lengths = F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<int>"), lambda n: n <= F.length("_start"))
-    addresses = parts.select("host", "_start").distinct()
-    expressions = (addresses.withColumn("suffix", F.explode(suffixes)).withColumn("cut", F.explode(lengths))
-                   .withColumn("digest", F.sha2(F.concat_ws("\n", "suffix", F.expr("substring(_start, 1, cut)")), 256))
-                   .select("host", "_start", "digest", F.substring("digest", 1, 8).alias("short")))
+    parts = pages.select(F.struct(*kept).alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn(
+        "start", F.substring("path", 1, max((cut for _, cut in shapes), default=0)))
+    addresses = parts.select("host", "start").distinct().withColumn("labels", labels_of("host")).withColumn("chars", F.length("start"))
+    sizes = F.array(*[F.struct(F.lit(labels).alias("labels"), F.lit(cut).alias("cut")) for labels, cut in shapes])
+    sizes = F.filter(sizes.cast("array<struct<labels:int,cut:int>>"),
+                     lambda s: (s["labels"] <= F.col("labels")) & (s["cut"] <= F.col("chars")))
+    expressions = (addresses.select("host", "start", F.explode(sizes).alias("size"))
+                   .withColumn("digest", F.sha2(F.concat_ws("\n", F.expr("substring_index(host, '.', -size.labels)"),
+                                                            F.expr("substring(start, 1, size.cut)")), 256))
+                   .select("host", "start", "digest", F.substring("digest", 1, 8).alias("short")))
     fits = (expressions.alias("e").join(broadcast_if_small(rules).alias("r"), "short").where("e.digest = r.digest")
-            .groupBy("host", "_start").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule")).alias("found")))
+            .groupBy("host", "start").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule")).alias("found")))
     fits = materialize(fits)
-    return (parts.join(broadcast_if_small(fits), ["host", "_start"], "left")
-            .select(*kept, "host", "path", F.col("found.rule").alias("rule"),
+    return (parts.join(broadcast_if_small(fits), ["host", "start"], "left")
+            .select("page.*", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.lit(default)).alias("verdict")))

@@ -14,12 +14,14 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import recognise_language
+from corpus_pipeline import mix_sources, recognise_language
 from shelfwise.llm import (chat_format, embedding_dedup, exact_dedup, language_id, lm_scoring, packing, simhash_dedup,
                            source_mixing, toxicity, url_filter)
 from shelfwise.llm.common import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, hash string"
+# Names that operators use for columns of their own.
+TAKEN = ["_id", "_hash", "id", "hash", "again", "doc", "text_hash", "_topic", "tokens", "sampled", "score", "lang_pred", "draw", "start", "page"]
 SYLLABLES = {"xa": ["the", "ing", "wh", "or", "st", "ea"], "xb": ["lich", "sch", "ü", "ber", "zu", "ein"]}
 
 
@@ -213,6 +215,46 @@ def test_mix_meets_its_targets(spark):
     assert abs(mixed.loc[mixed["sampled"], "tokens"].sum() / mixed["tokens"].sum() - 0.3) < 0.03
 
 
+def test_mix_to_given_targets(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join("w" * rng.randint(1, 9)), rng.choice("aab"), rng.choice(["x", "y", "y", None]), rng.choice("ttu")) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.4}, "topic": {"t": 0.55, "u": 0.45}}
+    mixed = source_mixing.mix(frame, keep=0.3, targets=targets, rounds=20).toPandas().fillna({"lang": "none"})
+    # The same by plain raking of a table of cells.
+    cells = mixed.groupby(["source", "lang", "topic"])["tokens"].sum().astype(float)
+    by_lang = cells.groupby("lang").sum()
+    wanted = targets | {"lang": {"x": 0.4} | {v: 0.6 * by_lang[v] / (by_lang["y"] + by_lang["none"]) for v in ("y", "none")}}
+    raked = cells.copy()
+    for _ in range(20):
+        for margin, shares in wanted.items():
+            raked *= (0.3 * cells.sum() * raked.index.get_level_values(margin).map(shares)
+                      / raked.groupby(margin).transform("sum"))
+    expected = (raked / cells).reindex(list(zip(mixed["source"], mixed["lang"], mixed["topic"])))
+    assert np.allclose(mixed["probability"], expected, atol=1e-6)
+
+
+def test_documents_keep_columns_of_any_name(docs, spark):
+    frame = docs.where("doc_id < 110").drop("hash").select("*", *[F.lit(name).alias(name) for name in TAKEN])
+    stages = [exact_dedup.drop_copies, simhash_dedup.drop_near_duplicates,
+              lambda d: recognise_language(spark, d, ""), lambda d: mix_sources(spark, d, "")]
+    for stage in stages:
+        kept = stage(frame)
+        rows = kept.select(*TAKEN).distinct().collect()
+        assert kept.columns == frame.columns and [tuple(r) for r in rows] == [tuple(TAKEN)]
+    pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id long, url string").select("*", *[F.lit(n).alias(n) for n in TAKEN])
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    judged = url_filter.judge_urls(pages, rules).collect()[0]
+    assert judged.verdict == "block" and [judged[n] for n in TAKEN] == TAKEN
+
+
+def test_hosts_with_many_labels(spark):
+    urls = [(0, "http://" + "a." * 60_000 + "example.com/en/"), (1, "http://com/en/"), (2, "http://.com/")]
+    rules = spark.createDataFrame([("example.com", "/en/", "block"), ("com", "/", "allow")], "host string, path string, verdict string")
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules, default="none").collect()
+    assert {r.page_id: r.rule for r in got} == {0: "example.com/en/", 1: "com/", 2: "com/"}
+
+
 def test_mix_keeps_what_meets_its_targets(spark):
     schema = "doc_id long, text string, source string, lang string"
     even = source_mixing.mix(spark.createDataFrame([(i, "a b c", "s", "l") for i in range(500)], schema))

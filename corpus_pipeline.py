@@ -26,8 +26,9 @@ def recognise_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language_id.predict(docs.select("text", F.struct("*").alias("doc")), model)
+    known = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return known.select(*[F.col("lang_pred" if c == "lang" else f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps most documents, fewer of the sources, languages and topics that outweigh the others."""
-    return source_mixing.mix(docs).where("sampled").select(*docs.columns)
+    named = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
+    return source_mixing.mix(named).where("sampled").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

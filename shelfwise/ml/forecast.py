@@ -131,13 +131,18 @@ def forecast_revenue(daily: DataFrame, horizon: int = 90, band: float = 0.15, al
 
     With ``compat`` the indicator of the lowest month number in the horizon
     is zeroed, as a one-hot encoding of the horizon alone that drops its
-    first column would do; unless that month is January it is then
-    predicted as if it were January.
+    first column would do: it is then predicted as the baseline, the lowest
+    month number of the series.
     """
     by = list(by)
     # the series feeds both the fit and the future rows: materialise it once
     daily = materialize(daily.select(*by, "date", "t", "revenue"))
     rows = daily.select(*by, "date", "t", F.col("revenue").cast("double").alias("revenue"), *month_indicators())
+    if compat:
+        # an indicator that is 0 throughout gets no weight, so its month is the baseline
+        lowest = F.min(F.month("date")).over(Window.partitionBy(*by))
+        rows = rows.withColumn("_lowest", lowest).withColumns(
+            {f"m_{m}": F.when(F.col("_lowest") == m, 0).otherwise(F.col(f"m_{m}")) for m in MONTHS}).drop("_lowest")
     coef = fit_ridge(rows, alpha=alpha, by=tuple(by))
     feats = seasonal_features(daily, horizon, tuple(by)).where("is_future")
     if compat:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import div_half_up, month_name, pct, ratio
 from shelfwise.operators.common import join_dimension, totals, with_mean, with_total
+from shelfwise.operators.sampling import filter_period
 
 MONEY = "decimal(22,2)"
 
@@ -292,3 +293,26 @@ def price_from_margin(products: DataFrame) -> DataFrame:
                             derived.alias("derived_price"))
             .select("product_id", "unit_cost", "margin_pct", "derived_price",
                     (F.col("unit_price") - F.col("derived_price")).cast("decimal(12,2)").alias("price_gap")))
+
+
+def revenue_bridge(lines: DataFrame, year: int = 2024) -> DataFrame:
+    """Why each product's revenue changed from the year before: volume, price, or its being new or gone.
+
+    The volume effect values the change in units at the old revenue per unit;
+    the price effect is what is left.  A product without units in one of the
+    years has a range effect alone.  The three add up to the whole change.
+    """
+    both = filter_period(lines, start=f"{year - 1}-01-01", end=f"{year + 1}-01-01")
+    now = F.year("date") == year
+    sums = both.groupBy("product_id").agg(*[
+        F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)).alias(name) for name, when, column in (
+            ("base_revenue", ~now, "total_revenue"), ("revenue", now, "total_revenue"),
+            ("base_units", ~now, "quantity"), ("units", now, "quantity"))])
+    sold = (F.col("units") > 0) & (F.col("base_units") > 0)
+    change = F.col("revenue") - F.col("base_revenue")
+    volume = div_half_up((F.col("units") - F.col("base_units")) * F.col("base_revenue"), "base_units", 2, den_scale=0)
+    effects = sums.withColumn("volume_effect", F.when(sold, volume).otherwise(0).cast(MONEY))
+    return effects.select(
+        "product_id", F.col("base_revenue").cast(MONEY).alias("base_revenue"), F.col("revenue").cast(MONEY).alias("revenue"), "volume_effect",
+        F.when(sold, change - F.col("volume_effect")).otherwise(0).cast(MONEY).alias("price_effect"),
+        F.when(sold, 0).otherwise(change).cast(MONEY).alias("range_effect"))

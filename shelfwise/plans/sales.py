@@ -133,3 +133,9 @@ def basket_pairs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The product pairs most often bought together by one customer on one day."""
     t = StarTables(spark, data_dir)
     return baskets.basket_pairs(t.lines("date", "customer_id", "product_id"), n)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Each product's change in revenue on the year before, split into volume, price and range."""
+    t = StarTables(spark, data_dir)
+    return sales.revenue_bridge(t.lines("date", "product_id", "quantity", "total_revenue"), year)

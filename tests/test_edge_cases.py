@@ -238,3 +238,33 @@ def test_growth_needs_the_same_month_a_year_earlier(spark):
     found = {tuple(r)[:3]: r["yoy_growth"] for r in measure_yoy_growth(grid).collect()}
     assert found == {("North", 2022, 1): 0, ("North", 2023, 1): 0.5, ("North", 2024, 2): 0, (None, 2022, 1): 0,
                      (None, 2023, 1): 1.0, ("North", None, None): 0}
+
+
+def test_influencer_without_revenue_leaves_the_others_alone(spark):
+    lines = b.lines(spark, [("T1", "2024-01-01", "S1", "C1", "P1", 1, 10), ("T2", "2024-01-02", "S1", "C1", "P1", 1, 20),
+                            ("T3", "2024-01-02", "S2", "C1", "P1", 1, None)])
+    stores = b.stores(spark, [("S1", "A", "North", "Express", 5, 1), ("S2", "B", "South", "Express", 5, 1)])
+    found = customers.key_influencers(lines, stores, b.products(spark, [("P1", "Lamp", "Home", 5, 10, 10)]),
+                                      b.customers(spark, [("C1", "A", "B", 50, "Gold", True)])).collect()
+    means = {r.value: (r.mean_with, r.mean_without) for r in found}
+    assert means["South"] == (None, 15.0) and means["North"] == (15.0, None)
+
+
+def test_narrative_of_a_region(spark):
+    lines = b.lines(spark, [("T1", "2024-12-01", "S1", "C1", "P1", 1, 1_500_000), ("T2", "2023-01-02", "S1", "C2", "P1", 1, 2_000_000),
+                            ("T3", "2024-12-02", "S2", "C1", "P1", 1, 40_000)])
+    stores = b.stores(spark, [("S1", "A", "North", "Express", 5, 1), ("S2", "B", "South", "Express", 5, 1)])
+    known = b.customers(spark, [("C1", "A", "B", 50, "Gold", True), ("C2", "A", "B", 50, "Gold", True)])
+    told = {r.region: (r.high_risk_customers, r.narrative) for r in reports.kpi_narrative(lines, stores, known).collect()}
+    assert told == {"North": (1, "North: revenue $1.5M in 2024, -25.0% on 2023; 1 High Risk customers."),
+                    "South": (0, "South: revenue $0.0M in 2024, no change data on 2023; 0 High Risk customers.")}
+
+
+def test_sketches_stay_near_the_exact_figures(spark):
+    buyers = spark.range(5000).selectExpr("concat('C', id) AS customer_id", "cast(id % 1000 AS int) AS recency",
+                                          "cast(id AS decimal(22,2)) AS monetary")
+    edges = {r.p: (r.recency_q, r.monetary_q) for r in customers.approx_spend_quantiles(buyers).collect()}
+    assert all(abs(r - 1000 * p) <= 2 and abs(m - 5000 * p) <= 2 for p, (r, m) in edges.items()) and len(edges) == 4
+    lines = spark.range(9000).selectExpr("date'2024-02-03' AS date", "concat('C', id % 3000) AS customer_id")
+    month = customers.approx_monthly_unique_customers(lines).collect()[0]
+    assert month.lines == 9000 and abs(month.approx_customers - 3000) < 150

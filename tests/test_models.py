@@ -66,6 +66,19 @@ def test_mid_year_forecast_keeps_its_month_effect(spark):
     assert right > 550 and compat < 200
 
 
+def test_older_forecast_takes_the_lowest_month_of_the_series_as_baseline(spark):
+    # a made-up series from March to July: March is the baseline, so its days carry no weight of their own
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(150)]
+    daily = spark.createDataFrame([(d, i, 100.0 * d.month) for i, d in enumerate(days)], "date date, t int, revenue double")
+    got = forecast.forecast_revenue(daily, horizon=3, compat=True).orderBy("date").toPandas()["forecast"]
+    x = np.array([[i, *[float(d.month == m) for m in (4, 5, 6, 7)]] for i, d in enumerate(days)])
+    y = np.array([100.0 * d.month for d in days])
+    centred = x - x.mean(0)
+    w = np.linalg.solve(centred.T @ centred + np.eye(5), centred.T @ (y - y.mean()))
+    # The horizon lies in July and is its own lowest month.
+    np.testing.assert_allclose(got, [y.mean() + (np.array([150 + k, 0, 0, 0, 0]) - x.mean(0)) @ w for k in range(3)])
+
+
 def test_store_forecasts_are_fitted_per_store(spark, small_dir):
     daily = _daily(spark, small_dir, ("store_id",))
     store = daily.select("store_id").distinct().orderBy("store_id").first()[0]

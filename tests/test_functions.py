@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from shelfwise.functions.columns import date_arithmetic, date_labels, date_parts, safe_ratio
+from pyspark.sql import functions as F
+
+from shelfwise.functions.columns import date_arithmetic, date_labels, date_parts, encode_values, format_kpi, safe_ratio
 from shelfwise.operators import sampling
 from tests import builders as b
 
@@ -41,3 +43,11 @@ def test_filter_period_is_a_pushed_date_range(spark):
     assert [r.transaction_id for r in sampling.filter_period(ln, year=2024, month=6).collect()] == ["T2"]
     assert sampling.filter_period(ln, start="2024-01-01").count() == 2
     assert sampling.slice_rows(ln, ["transaction_id"], transaction_id=["T1", "T3"]).count() == 2
+
+
+def test_kpi_texts_and_encoded_values(spark):
+    row = spark.range(1).select(
+        format_kpi(F.lit(12.345), "pct").alias("pct"), format_kpi(F.lit(1234.5), "currency").alias("currency"),
+        encode_values(F.lit("b"), {"a": 1, "b": 2}).alias("known"), encode_values(F.lit("z"), {"a": 1}).alias("unknown"),
+        encode_values(F.lit(None).cast("string"), {"a": 1}, default=7).alias("missing")).first()
+    assert tuple(row) == ("12.3%", "$1,234.50", 2, 0, 7)

@@ -93,7 +93,7 @@ def kth_smallest(df: DataFrame, value: str, key: str, ks: list[int]) -> list:
     return [row[f"_k{i}"] for i in range(len(ks))]
 
 
-def _bin(value: Column, lows: list) -> Column:
+def quantile_bin(value: Column, lows: list) -> Column:
     """1 + number of quantile edges strictly below ``value``.
 
     Each edge interpolates between the sorted values at positions floor and
@@ -123,12 +123,12 @@ def rfm_quantile_scores(rfm: DataFrame, probs=QUINTILES) -> DataFrame:
     m_lows = kth_smallest(valued, "monetary", "customer_id", m_ks) if m_ks else []
     numbered = global_row_number(rfm, ["frequency", "customer_id"], "_f_index")
     # F-rank = index + 1 and its edge's lower neighbour is rank k + 1: compare indexes directly
-    f_bin = _bin(F.col("_f_index"), ks)
+    f_bin = quantile_bin(F.col("_f_index"), ks)
     scored = numbered.select(
         "customer_id", "recency", "frequency", "monetary",
-        (F.lit(6) - _bin(F.col("recency"), r_lows)).cast("int").alias("R"),
+        (F.lit(6) - quantile_bin(F.col("recency"), r_lows)).cast("int").alias("R"),
         f_bin.cast("int").alias("F"),
-        _bin(F.col("monetary"), m_lows).cast("int").alias("M"))
+        quantile_bin(F.col("monetary"), m_lows).cast("int").alias("M"))
     scored = scored.withColumn("RFM", (F.col("R") + F.col("F") + F.col("M")).cast("int"))
     return scored.withColumn("segment", rfm_segment("RFM"))
 

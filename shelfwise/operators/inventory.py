@@ -7,7 +7,7 @@ their keys; the product catalogue has a bounded size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import STOCK_STATUSES, lit_date
@@ -68,6 +68,33 @@ def supplier_orders(inv: DataFrame, lines: DataFrame, stores: DataFrame, product
                     (F.col("order_units") * F.col("unit_cost")).cast(MONEY).alias("order_cost")))
 
 
+def stock_transfers(inv: DataFrame, stores: DataFrame) -> DataFrame:
+    """Units to move between stores of a region so that shelves below their reorder level fill up from those above theirs.
+
+    Per product and region, needs and surpluses are laid end to end: needs by
+    quantity, lowest first, surpluses by size, largest first, ties by
+    inventory_id.  Where a need and a surplus overlap, that many units move.
+    The overlaps come from one walk over the places where either begins, so no
+    store is compared with every other.
+    """
+    level = F.col("reorder_level").cast("bigint") - F.col("qty_on_hand")
+    rows = (inv.join(stores.select("store_id", "region"), "store_id").withColumn("missing", level)
+            .where("product_id is not null and region is not null and missing <> 0")
+            .select("product_id", "region", "inventory_id", "store_id", (F.col("missing") > 0).alias("takes"),
+                    F.abs("missing").alias("units"), F.when(F.col("missing") > 0, F.col("qty_on_hand")).otherwise(F.col("missing")).alias("turn")))
+    line = Window.partitionBy("product_id", "region", "takes").orderBy("turn", "inventory_id").rowsBetween(Window.unboundedPreceding, 0)
+    laid = rows.withColumn("end", F.sum("units").over(line)).withColumn("start", F.col("end") - F.col("units"))
+    row = F.struct("inventory_id", "store_id", "end")
+    walk = Window.partitionBy("product_id", "region").orderBy("start", "takes").rowsBetween(Window.unboundedPreceding, 0)
+    met = laid.select("product_id", "region", "start", F.last(F.when(~F.col("takes"), row), True).over(walk).alias("giver"),
+                      F.last(F.when(F.col("takes"), row), True).over(walk).alias("taker"))
+    return (met.where("giver is not null and taker is not null")
+            .withColumn("units", F.least("giver.end", "taker.end") - F.col("start")).where("units > 0")
+            .select(F.col("giver.inventory_id").alias("from_inventory_id"), F.col("taker.inventory_id").alias("to_inventory_id"),
+                    F.col("giver.store_id").alias("from_store_id"), F.col("taker.store_id").alias("to_store_id"),
+                    "product_id", "region", "units"))
+
+
 def top_inventory_alerts(inv: DataFrame, stores: DataFrame, products: DataFrame, n: int = 60) -> DataFrame:
     """The n rows labelled Low Stock or Out of Stock with the lowest quantity."""
     flagged = inv.where(F.col("status").isin(LOW_STOCK, OUT_OF_STOCK))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import customers as ops
+from shelfwise.operators import migration, recommendations
 from shelfwise.session import fresh_path, materialize
 from shelfwise.sources.tables import StarTables
 
@@ -46,6 +47,19 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cohort_retention(t.lines("date", "customer_id", "total_revenue"))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and revenue per quarter, by the segments they come from and belong to now."""
+    t = StarTables(spark, data_dir)
+    return migration.segment_migration(t.lines("date", "customer_id", "total_revenue"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The products that each buyer most likely wants next."""
+    t = StarTables(spark, data_dir)
+    # Repeated lines make no difference to who owns what.
+    return recommendations.recommend(t.raw("fact_transactions"), t.products(), n)
+
+
 def campaign_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None, control: float = 0.1) -> DataFrame:
     """Writes a mailing list per RFM segment, and the control group that gets no mail; returns both together."""
     t = StarTables(spark, data_dir)

@@ -43,6 +43,12 @@ def supplier_orders(spark: SparkSession, data_dir: str, output_path: str | None
     return spark.read.parquet(path).drop("order_list")
 
 
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between stores of a region before anything is ordered."""
+    t = StarTables(spark, data_dir)
+    return ops.stock_transfers(t.inventory("store_id", "product_id", "qty_on_hand", "reorder_level"), t.stores())
+
+
 def top_inventory_alerts(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
     """The lowest-quantity rows labelled Low Stock or Out of Stock."""
     t = StarTables(spark, data_dir)

@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import quality, sampling
+from shelfwise.operators import cleaning, quality, sampling
 from shelfwise.session import fresh_path
 from shelfwise.sources import files, loader
 from shelfwise.sources.tables import StarTables
@@ -41,6 +41,15 @@ def validate_star_schema(spark: SparkSession, data_dir: str, quarantine_path: st
     return quality.constraint_violations(tables, spark.read.parquet(path))
 
 
+def clean_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the tables that hold coded values with standard spellings to new folders; returns what changed per column."""
+    t = StarTables(spark, data_dir)
+    out = output_dir or fresh_path(spark, "clean")
+    found = [(name, *counts) for name, codes in cleaning.CODES.items()
+             for counts in cleaning.clean_table(t.raw(name), codes, f"{out}/{name}.parquet")]
+    return spark.createDataFrame(found, "table_name string, column_name string, rows_written bigint, changed bigint, unknown bigint")
+
+
 def write_fact_layout(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Writes all sales lines by month, sorted by date and store, and returns them read back."""
     t = StarTables(spark, data_dir)

@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir, ...)``, reads only the tables and columns
 it needs and returns a lazy DataFrame (or, for writing jobs, the written
-result read back).  Where the result can be stated in SQL, a DuckDB query of
+result read back).  Jobs write to new folders only: a path that exists stops
+them, so no earlier result is ever removed.  Where the result can be stated in SQL, a DuckDB query of
 the same name in ``shelfwise/plans/sql`` states it over the raw tables;
 the tests compare the two.
 """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +64,23 @@ def summary(spark: SparkSession, folder: str) -> DataFrame:
         saved("detect_anomalies").agg(F.count_if("is_anomaly")).scalar().alias("anomaly_days"))
 
 
+def latest_run(spark: SparkSession, output_dir: str) -> str:
+    """The folder with the tables of the last finished run below ``output_dir``."""
+    last = spark.read.parquet(f"{output_dir}/runs").orderBy(F.desc("finished")).first()
+    return f"{output_dir}/{last['run']}"
+
+
 def analytics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Runs the analysis, saves its tables below ``output_dir`` and returns the closing summary.
 
-    All tables are computed before the first one is replaced, so a run that
-    fails on the way leaves those of the last run as they were.
+    Every run writes a folder of its own.  It takes the place of the last one,
+    as ``latest_run`` tells, only when all tables are there, so readers never
+    see a half-finished set, and a run that fails changes nothing.
     """
     out = output_dir or fresh_path(spark, "analytics")
-    ready = {name: materialize(table) for name, table in analysis_tables(spark, data_dir).items()}
-    for name, table in ready.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
-    return summary(spark, out)
+    run = f"run-{uuid.uuid4().hex}"
+    for name, table in analysis_tables(spark, data_dir).items():
+        table.write.parquet(f"{out}/{run}/{name}")
+    done = spark.createDataFrame([(run, datetime.now(timezone.utc))], "run string, finished timestamp")
+    done.write.mode("append").parquet(f"{out}/runs")
+    return summary(spark, f"{out}/{run}")

@@ -37,7 +37,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Scores every buyer, writes the rfm_scores table as Parquet and returns it read back."""
     path = output_path or fresh_path(spark, "rfm_scores")
-    rfm_scores(spark, data_dir).write.mode("overwrite").parquet(path)
+    rfm_scores(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -65,8 +65,8 @@ def campaign_lists(spark: SparkSession, data_dir: str, output_dir: str | None =
     t = StarTables(spark, data_dir)
     out = output_dir or fresh_path(spark, "campaign")
     found = materialize(ops.campaign_lists(rfm_scores(spark, data_dir), t.customers(), control))
-    found.where("not in_control").drop("in_control").write.mode("overwrite").partitionBy("segment").parquet(f"{out}/mailing")
-    found.where("in_control").drop("in_control").write.mode("overwrite").parquet(f"{out}/control")
+    found.where("not in_control").drop("in_control").write.partitionBy("segment").parquet(f"{out}/mailing")
+    found.where("in_control").drop("in_control").write.parquet(f"{out}/control")
     return found
 
 

@@ -39,7 +39,7 @@ def supplier_orders(spark: SparkSession, data_dir: str, output_path: str | None
                                  t.lines("date", "store_id", "product_id", "quantity"), t.stores(), t.products(), as_of, days)
     path = output_path or fresh_path(spark, "supplier_orders")
     name = F.coalesce(F.concat(F.lit("supplier "), "supplier"), F.lit("unknown"))
-    orders.withColumn("order_list", name).repartition("order_list").write.mode("overwrite").partitionBy("order_list").parquet(path)
+    orders.withColumn("order_list", name).repartition("order_list").write.partitionBy("order_list").parquet(path)
     return spark.read.parquet(path).drop("order_list")
 
 

@@ -37,7 +37,7 @@ def validate_star_schema(spark: SparkSession, data_dir: str, quarantine_path: st
     """Violation counts per table, rule and column; violating rows go to a quarantine table."""
     tables = {name: loader.read_typed(spark, data_dir, name) for name in loader.STAR_TABLES}
     path = quarantine_path or fresh_path(spark, "quarantine")
-    quality.quarantine_rows(tables).write.mode("overwrite").parquet(path)
+    quality.quarantine_rows(tables).write.parquet(path)
     return quality.constraint_violations(tables, spark.read.parquet(path))
 
 

@@ -58,9 +58,9 @@ def churn_scores_job(spark: SparkSession, data_dir: str, output_path: str | None
 def save_churn_scores(spark: SparkSession, data_dir: str, path: str, lines: DataFrame | None = None) -> DataFrame:
     """Trains the churn model and saves all of its results; returns the RFM scores it was trained on."""
     model, rfm = train(spark, data_dir, lines=lines)
-    churn.score_churn(model, rfm).write.mode("overwrite").parquet(path)
-    churn.held_out_auc(model).write.mode("overwrite").parquet(f"{path}-auc")
-    churn.feature_importance(model).write.mode("overwrite").parquet(f"{path}-importance")
+    churn.score_churn(model, rfm).write.parquet(path)
+    churn.held_out_auc(model).write.parquet(f"{path}-auc")
+    churn.feature_importance(model).write.parquet(f"{path}-importance")
     model.release()
     return rfm
 
@@ -101,8 +101,8 @@ def churn_backtest(spark: SparkSession, data_dir: str, output_path: str | None =
     model = churn.train_churn_model(materialize(rows.withColumn("label", F.col("churned")).withColumn("split", split)), churn.BEHAVIOUR)
     path = output_path or fresh_path(spark, "churn_backtest")
     model.scored.where("split = 'test'").select(
-        "customer_id", "recency", "frequency", "monetary", "churned", "churn_probability").write.mode("overwrite").parquet(path)
-    churn.held_out_auc(model).write.mode("overwrite").parquet(f"{path}-auc")
+        "customer_id", "recency", "frequency", "monetary", "churned", "churn_probability").write.parquet(path)
+    churn.held_out_auc(model).write.parquet(f"{path}-auc")
     model.release()
     return spark.read.parquet(path)
 

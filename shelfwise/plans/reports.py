@@ -75,8 +75,8 @@ def churn_scores_report_tables(spark: SparkSession, data_dir: str, output_dir: s
     else:
         rfm = materialize(customers.rfm_scores(t.lines("date", "customer_id", "total_revenue")))
     intel = customers.customer_intelligence(rfm, spark.read.parquet(scores_path), t.customers())
-    customers.segment_summary(intel).write.mode("overwrite").parquet(f"{out}/segment_summary")
-    customers.top_at_risk_customers(intel).write.mode("overwrite").parquet(f"{out}/top_at_risk_customers")
+    customers.segment_summary(intel).write.parquet(f"{out}/segment_summary")
+    customers.top_at_risk_customers(intel).write.parquet(f"{out}/top_at_risk_customers")
     return spark.read.parquet(f"{out}/segment_summary").orderBy(F.col("avg_monetary").desc(), "segment")
 
 
@@ -99,7 +99,7 @@ def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None
         # fit the churn model here and keep its RFM scores for the customer tables
         model, rfm = models.train(spark, data_dir, lines=lines)
         scores_path = fresh_path(spark, "churn_scores")
-        churn.score_churn(model, rfm).write.mode("overwrite").parquet(scores_path)
+        churn.score_churn(model, rfm).write.parquet(scores_path)
         model.release()
         scores = spark.read.parquet(scores_path)
     else:
@@ -121,6 +121,6 @@ def report_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None
     }
     manifest = []
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         manifest.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")

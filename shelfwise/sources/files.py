@@ -36,8 +36,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Overwrites ``path`` with headered CSV files of the chosen columns that ``read_csv_table`` reads without loss."""
-    (df.select(*(columns or df.columns)).write.mode("overwrite").options(**CSV_DIALECT)
+    """Writes headered CSV files of the chosen columns, which ``read_csv_table`` reads without loss, to the new folder ``path``."""
+    (df.select(*(columns or df.columns)).write.options(**CSV_DIALECT)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
@@ -57,5 +57,5 @@ def write_fact_layout(spark: SparkSession, tx: DataFrame, path: str, files_per_m
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * files_per_month)
     (laid.repartitionByRange(parts, "month_start", "date", "store_id")
      .sortWithinPartitions("month_start", "date", "store_id")
-     .write.mode("overwrite").partitionBy("month_start").parquet(path))
+     .write.partitionBy("month_start").parquet(path))
     return spark.read.schema(FACT_LAYOUT_SCHEMA).parquet(path)

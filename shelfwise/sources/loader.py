@@ -44,7 +44,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, load_d
     for name in STAR_TABLES:
         raw = read_typed(spark, data_dir, name, fmt)
         rows_read = raw.count()
-        prepare_table(name, raw, load_date).write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet")
+        prepare_table(name, raw, load_date).write.parquet(f"{output_dir}/{name}.parquet")
         written = spark.read.parquet(f"{output_dir}/{name}.parquet")
         manifest.append((name, rows_read, written.count()))
     register_views(spark, output_dir, deduplicated=True)

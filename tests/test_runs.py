@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfwise.ml import churn, forecast, isolation
@@ -22,10 +23,13 @@ def fresh():
 def test_analysis_can_be_repeated(spark, small_dir):
     out = fresh()
     first = analytics.analytics_run(spark, small_dir, out).collect()
-    tables = sorted(os.listdir(out))
+    before = analytics.latest_run(spark, out)
+    tables = sorted(os.listdir(before))
     again = analytics.analytics_run(spark, small_dir, out).collect()
-    assert first == again and len(first) == 1 and sorted(os.listdir(out)) == tables
-    saved = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+    last = analytics.latest_run(spark, out)
+    assert first == again and len(first) == 1 and last != before and sorted(os.listdir(last)) == tables
+    saved = {name: spark.read.parquet(f"{last}/{name}") for name in tables}
+    assert all(rows.count() == spark.read.parquet(f"{before}/{name}").count() for name, rows in saved.items())
     row = first[0]
     assert sum(row[c] for c in analytics.SEGMENTS.values()) == saved["rfm_scores"].count()
     assert row.anomaly_days == saved["detect_anomalies"].where("is_anomaly").count()
@@ -33,6 +37,13 @@ def test_analysis_can_be_repeated(spark, small_dir):
     assert row.revenue == saved["monthly_trend"].agg(F.sum("revenue")).first()[0]
 
 
+def test_no_job_replaces_a_folder(spark, small_dir):
+    out = fresh()
+    inventory.supplier_orders(spark, small_dir, out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        inventory.supplier_orders(spark, small_dir, out)
+
+
 def test_customer_tables_use_the_saved_scores(spark, small_dir):
     scores, out = fresh(), fresh()
     saved = models.churn_scores_job(spark, small_dir, scores)

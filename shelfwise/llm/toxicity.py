@@ -167,8 +167,8 @@ def disguises(word: str) -> list[str]:
             word[:at] + word[at + 1:]]
 
 
-def fit(texts: list[str], toxic: list[int], landmarks: int = 300, penalty: float = 0.02, rounds: int = 8) -> ToxicityModel:
-    """Trains on whole texts labelled 1 (toxic) or 0.
+def fit(bags: list[list[str]], toxic: list[int], landmarks: int = 300, penalty: float = 0.02, rounds: int = 8) -> ToxicityModel:
+    """Trains on texts labelled 1 (toxic) or 0, each given as the different words in it.
 
     Landmarks are words that tell the classes apart, each unlike the others,
     and as many clean words that come close to them.  Which word makes a text
@@ -176,7 +176,6 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 300, penalty: float
     the worst word of each text.  Disguised spellings of the telling words are
     trained on as well.
     """
-    bags = [sorted(set(words_of(t))) for t in texts]
     y = np.array([bool(label) for label, bag in zip(toxic, bags) if bag], bool)
     bags = [bag for bag in bags if bag]
     found = [Counter(), Counter()]
@@ -247,21 +246,29 @@ def _sigmoid(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
     """Trains on documents (doc_id, text) with labels (doc_id, toxic) of 0 or 1; other labels teach nothing.
 
     The machine is fitted on the driver, on about ``per_class`` documents of
-    each class, picked by the hash of their ids before any text is read, and of
-    those on texts of at most ``max_chars`` characters.  Without toxic texts to
-    learn from, every text gets the same score.
+    each class, picked by the hash of their ids before any text is read.  Texts
+    of any length teach as a whole: the driver gets their different words, which
+    are far fewer than those of a long text.  Without toxic texts to learn from,
+    every text gets the same score.
     """
+    text_batches(docs.sparkSession)
+
+    @F.pandas_udf("array<string>")
+    def different_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(set(words_of(text or ""))))
+
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
     picked = known.where(unit_interval("doc_id") < share)
-    sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text") <= max_chars)
-              .select("text", "toxic").toPandas().sort_values(["toxic", "text"]))
-    return fit(sample["text"].tolist(), sample["toxic"].tolist())
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(different_words("text").alias("words"), "toxic").collect()
+    # In a fixed order, so that equal labels give equal models.
+    sample.sort(key=lambda row: (row["toxic"], row["words"]))
+    return fit([row["words"] for row in sample], [row["toxic"] for row in sample])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: Column | str = "text") -> DataFrame:

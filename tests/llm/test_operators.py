@@ -312,6 +312,18 @@ def test_toxic_texts(spark):
     assert all(r.score >= 0.7 for r in got if r.doc_id in (902, 903))
 
 
+def test_long_toxic_texts_teach(spark):
+    # Made-up insults that occur in long texts only.
+    rng = random.Random(8)
+    rows = [(i, prose(rng, "xa", 4000 if i % 8 == 0 else 60) + " wretchnoggin" * (i % 8 == 0), int(i % 8 == 0)) for i in range(160)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert min(len(text) for _, text, toxic in rows if toxic) > 20_000
+    unseen = [(0, "the wretchnoggin " + prose(rng, "xa", 40), "x"), (1, prose(rng, "xa", 40_000), "x")]
+    frame = spark.createDataFrame(unseen, "doc_id long, text string, score string")
+    got = {r.doc_id: r.score for r in toxicity.score(frame, toxicity.train(labelled, labelled)).collect()}
+    assert got[0] >= 0.7 > got[1]
+
+
 def test_language_model(spark):
     texts = ["a b c a b c", "a b d", "", None, "zz", "a b c", "a b c", "c A b"]
     rows = [(min(i, 5), t) for i, t in enumerate(texts)]

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.customers import buyer_lines
+from shelfwise.operators.ranking import global_row_number
 from shelfwise.session import materialize
 
-# Buyers scored at once, each against the whole catalogue.
+# Buyers scored at once, each against one block of the catalogue.
 TOGETHER = 500
+# Similarities of one block: 8 bytes each, 128 MB.
+CELLS = 1 << 24
+# Buyers that meet a block in one task.
+SHARE = 250_000
 
 
 def product_similarity(baskets: DataFrame) -> DataFrame:
@@ -31,41 +34,71 @@ def product_similarity(baskets: DataFrame) -> DataFrame:
             .select("a", "b", (F.col("both") / F.sqrt(F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("similarity")))
 
 
-def recommend(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+def similarity_blocks(pairs: DataFrame, blocks: int) -> DataFrame:
+    """The similarities dealt into blocks by product number: rows (block, a, b: products of the block, similarity: one for each b).
+
+    Two products of the same block are listed once, under the smaller.
+    """
+    def towards(a: str, b: str) -> DataFrame:
+        return pairs.select((F.col(b) % blocks).alias("block"), F.col(a).alias("a"), F.struct(F.col(b).alias("b"), "similarity").alias("s"))
+
+    both = towards("a", "b")
+    if blocks > 1:
+        both = both.union(towards("b", "a").where(F.col("a") % blocks != F.col("block")))
+    return both.groupBy("block", "a").agg(F.collect_list("s").alias("s")).select("block", "a", "s.b", "s.similarity")
+
+
+def recommend(lines: DataFrame, products: DataFrame, n: int = 5, cells: int = CELLS) -> DataFrame:
     """The ``n`` products with the highest scores above 0 for each buyer, out of those they don't own.
 
     A product's score is the sum of its similarities to all products that the
     buyer owns, rounded to 9 places; ties go to the smaller product_id.  Returns
     customer_id, rank (from 1), product_id and score.
 
-    Every task holds the similarities of the whole catalogue: 8 bytes for each
-    pair of products, 50 MB for 2,500 products.
+    The catalogue is dealt into blocks of products whose similarities to all
+    products are at most ``cells`` numbers.  A task scores a share of the buyers
+    against one block, and the best of all blocks are compared at the end.
     """
-    spark = lines.sparkSession
-    names = np.array(sorted(r[0] for r in products.select("product_id").distinct().collect()), dtype=object)
-    numbers = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "product_id string, product int")
+    numbers = materialize(global_row_number(products.select("product_id").distinct(), ["product_id"], "product")
+                          .withColumn("product", F.col("product").cast("int")))
     owned = buyer_lines(lines).select("customer_id", "product_id").distinct().join(F.broadcast(numbers), "product_id")
     baskets = materialize(owned.groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("owned")))
-    pairs = product_similarity(baskets).toPandas()
-    matrix = np.zeros((len(names), len(names)))
-    matrix[pairs["a"], pairs["b"]] = matrix[pairs["b"], pairs["a"]] = pairs["similarity"]
-    shared = spark.sparkContext.broadcast(matrix)
-
-    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TOGETHER):
-                part = batch.iloc[start:start + TOGETHER]
-                scores = np.stack([shared.value[own].sum(0).round(9) for own in part["owned"]])
-                for row, own in enumerate(part["owned"]):
-                    scores[row, own] = 0
-                most = min(n, len(names))
-                least = np.partition(scores, len(names) - most, axis=1)[:, len(names) - most]
-                row, product = np.nonzero((scores >= least[:, None]) & (scores > 0))
-                order = np.lexsort((product, -scores[row, product], row))
-                row, product = row[order], product[order]
-                rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
-                row, product, rank = row[rank <= n], product[rank <= n], rank[rank <= n]
-                yield pd.DataFrame({"customer_id": part["customer_id"].to_numpy()[row], "rank": rank,
-                                    "product_id": names[product], "score": scores[row, product]})
-
-    return baskets.mapInPandas(suggest, "customer_id string, rank int, product_id string, score double")
+    size = numbers.count()
+    blocks = max(1, -(-size * size // cells))
+    width = -(-size // blocks)
+    shares = max(1, -(-baskets.count() // SHARE), lines.sparkSession.sparkContext.defaultParallelism // blocks)
+
+    def suggest(key: tuple[int, int], buyers: pd.DataFrame, alike: pd.DataFrame) -> pd.DataFrame:
+        block, found = key[0], [pd.DataFrame({"customer_id": [], "product": [], "score": []})]
+        if not len(alike):
+            return found[0]
+        matrix = np.zeros((size, width))
+        for a, b, similarity in zip(alike["a"], alike["b"], alike["similarity"]):
+            matrix[a, b // blocks] = similarity
+            if a % blocks == block:
+                matrix[b, a // blocks] = similarity
+        for start in range(0, len(buyers), TOGETHER):
+            part = buyers.iloc[start:start + TOGETHER]
+            scores = np.stack([matrix[own].sum(0).round(9) for own in part["owned"]])
+            for row, own in enumerate(part["owned"]):
+                scores[row, own[own % blocks == block] // blocks] = 0
+            most = min(n, width)
+            least = np.partition(scores, width - most, axis=1)[:, width - most]
+            row, place = np.nonzero((scores >= least[:, None]) & (scores > 0))
+            order = np.lexsort((place, -scores[row, place], row))
+            row, place = row[order], place[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < n
+            row, place = row[first], place[first]
+            found.append(pd.DataFrame({"customer_id": part["customer_id"].to_numpy()[row], "product": place * blocks + block,
+                                       "score": scores[row, place]}))
+        return pd.concat(found[1:] or found)
+
+    dealt = baskets.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                           F.pmod(F.xxhash64("customer_id"), F.lit(shares)).cast("int").alias("share"), "customer_id", "owned")
+    alike = similarity_blocks(product_similarity(baskets), blocks).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    best = (dealt.groupBy("block", "share").cogroup(alike.groupBy("block", "share"))
+            .applyInPandas(suggest, "customer_id string, product int, score double"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product"))
+    return (best.withColumn("rank", rank).where(F.col("rank") <= n).join(F.broadcast(numbers), "product")
+            .select("customer_id", "rank", "product_id", "score"))

@@ -97,6 +97,8 @@ def test_recommendations(spark):
     assert got == {("C1", 1): ("C", round(ac + bc, 9)), ("C3", 1): ("A", round(ab + ac, 9)),
                    ("C5", 1): ("B", round(ab, 9)), ("C5", 2): ("C", round(ac, 9))}
     assert len(recommendations.recommend(lines, products, 1).collect()) == 3
+    in_blocks = recommendations.recommend(lines, products, cells=10).collect()
+    assert len(in_blocks) == 4 and {(r.customer_id, r.rank): (r.product_id, r.score) for r in in_blocks} == got
     assert recommendations.recommend(lines.limit(0), products).collect() == recommendations.recommend(lines, products.limit(0)).collect() == []
 
 

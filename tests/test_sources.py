@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.operators import quality
+from shelfwise.operators import common, quality
 from shelfwise.plans import loading, sales
 from shelfwise.sources import files, loader
-from shelfwise.sources.tables import StarTables
+from shelfwise.sources.tables import StarTables, unique_by
 from shelfwise.streaming.refresh import refresh_daily_revenue
 from tests import builders as b
 
@@ -150,3 +150,10 @@ def test_loaded_tables_skip_deduplication_and_give_the_same_reports(spark, odd_d
     assert "Exchange" not in plan
     assert _same(ops.monthly_revenue(clean.lines(*cols), clean.stores()),
                  ops.monthly_revenue(raw.lines(*cols), raw.stores()))
+
+
+def test_copies_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_TOGETHER", 20)
+    found = unique_by(spark.range(1000).union(spark.range(1000)), "id")
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 40

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from shelfwise.ml import sentiment
-from shelfwise.operators import cleaning, inventory, migration, recommendations
+from shelfwise.operators import cleaning, common, inventory, migration, recommendations
 from shelfwise.plans import loading, reviews
 from shelfwise.sources.tables import StarTables
 from tests import builders as b
@@ -37,6 +37,15 @@ def test_spellings(spark):
     assert cleaning.clean_table(frame.limit(0), codes, fresh()) == [("pay", 0, 0, 0)]
 
 
+def test_cleaning_holds_a_bounded_part_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_TOGETHER", 20)
+    path = fresh()
+    frame = spark.range(1000).selectExpr("id", "' cash' AS pay")
+    assert cleaning.clean_table(frame.union(frame), {"pay": ("Cash",)}, path) == [("pay", 1000, 1000, 0)]
+    parts = spark.read.parquet(path).groupBy(F.input_file_name()).count()
+    assert parts.agg(F.max("count")).first()[0] <= 40
+
+
 def test_segment_moves_add_up(spark, mid_dir):
     lines = StarTables(spark, mid_dir).lines("date", "customer_id", "total_revenue")
     moves = migration.segment_migration(lines).collect()

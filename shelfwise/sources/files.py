@@ -16,6 +16,19 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 NULL_MARK = "\ue000null\ue000"
 
 
+def breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether some line of the CSV files may not be a whole record.
+
+    The first line of a record with a line break inside a quoted field has an odd
+    number of quotes.  Lines of nothing but white space, and carriage returns
+    before the end of a line, may belong to a value as well.
+    """
+    line = F.col("value")
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+    unclear = odd | line.rlike(r"\r[^\n]") | line.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.text(path, lineSep="\n").where(unclear).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A headered CSV file, or folder of such files, with ISO dates and true/false booleans.
 
@@ -24,9 +37,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     their types inferred.  A value that doesn't fit its type, or a file whose
     header differs from that of the others, stops the job.
 
-    Each file is read by one task, since a line break may belong to a field.
+    Large files are read in parts by many tasks.  Only where line breaks belong
+    to fields, each file is read by one task.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=NULL_MARK, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=breaks_in_fields(spark, path), nullValue=NULL_MARK, mode="FAILFAST")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     types = {field.name: field.dataType for field in schema.fields}

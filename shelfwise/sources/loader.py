@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions.columns import lit_date
 from shelfwise.operators import customers, sales
+from shelfwise.operators.common import spread
 from shelfwise.sources.files import read_csv_table
 from shelfwise.sources.tables import StarTables
 
@@ -21,14 +22,14 @@ def read_typed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def prepare_table(name: str, raw: DataFrame, load_date) -> DataFrame:
-    """Load rules: drop the export-only column, fill load defaults, store exact copies once."""
+def prepare_table(name: str, raw: DataFrame, load_date, rows: int | None = None) -> DataFrame:
+    """Load rules: drop the export-only column, fill load defaults, store exact copies once.  ``rows`` is the table's length if known."""
     df = raw
     if name == "dim_customers":
         df = df.drop("lifetime_orders")
     if name == "fact_inventory":
         df = df.withColumn("snapshot_date", F.coalesce("snapshot_date", lit_date(load_date)))
-    return df.distinct()
+    return spread(df, *df.columns, rows=rows).distinct()
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, load_date="2024-12-31",
@@ -44,7 +45,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str, load_d
     for name in STAR_TABLES:
         raw = read_typed(spark, data_dir, name, fmt)
         rows_read = raw.count()
-        prepare_table(name, raw, load_date).write.parquet(f"{output_dir}/{name}.parquet")
+        prepare_table(name, raw, load_date, rows_read).write.parquet(f"{output_dir}/{name}.parquet")
         written = spark.read.parquet(f"{output_dir}/{name}.parquet")
         manifest.append((name, rows_read, written.count()))
     register_views(spark, output_dir, deduplicated=True)

@@ -40,6 +40,25 @@ def test_csv_keeps_awkward_text_and_finds_columns_by_name(spark):
     assert back.columns == ["id", "one", "two", "at"] and _same(df.drop("flag"), back)
 
 
+def test_csv_file_is_read_in_parts_unless_fields_hold_line_breaks(spark):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        # Made-up texts.
+        for text, in_parts in (('a "b", c', True), ("a\nb", False), ("a\rb", False), (" ", True)):
+            df = spark.range(1000).select("id", F.lit(text).alias("text")).coalesce(1)
+            path = os.path.join(tempfile.mkdtemp(prefix="run-"), "texts")
+            files.write_csv_table(df, path)
+            back = files.read_csv_table(spark, path, df.schema)
+            assert _same(df, back) and (back.rdd.getNumPartitions() > 1) == in_parts
+        blank = spark.createDataFrame([(" ",), ("x",)], "text string")
+        path = os.path.join(tempfile.mkdtemp(prefix="run-"), "blank")
+        files.write_csv_table(blank, path)
+        assert _same(blank, files.read_csv_table(spark, path, blank.schema))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_with_a_wrong_value_stops(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "wrong")
     files.write_csv_table(spark.createDataFrame([("1",), ("x",)], "id string"), path)

@@ -147,7 +147,9 @@ def train_churn_model(labelled: DataFrame, features=FEATURES, trees: int = 100,
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=trees,
                                 maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt", impurity="gini",
                                 maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
-    model = rf.fit(assembled.where("is_train"))
+    # the copy leaves out the training summary, which keeps the model from being sent to tasks once the
+    # session has counted rows with an Observation
+    model = rf.fit(assembled.where("is_train")).copy()
     scored = model.transform(assembled).withColumn(
         "churn_probability", vector_to_array("probability")[1])
     return ChurnModel(model, tuple(features), scored, assembled)

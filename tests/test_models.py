@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfwise.ml import churn, forecast, isolation
@@ -191,3 +192,14 @@ def test_churn_job_saves_the_model_quality(spark, small_dir, tmp_path):
     models.churn_scores_job(spark, small_dir, path)
     assert spark.read.parquet(f"{path}-auc").first().auc >= 0.95
     assert spark.read.parquet(f"{path}-importance").count() > 0
+
+
+def test_churn_model_scores_in_a_session_that_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    rows = spark.range(40).selectExpr("string(id) AS customer_id", "int(id % 2) AS label", "int(id % 2) * 100 AS recency",
+                                      "if(id < 30, 'train', 'test') AS split")
+    model = churn.train_churn_model(rows, ("recency",), trees=2)
+    assert churn.held_out_auc(model).first().auc == 1
+    model.release()

@@ -176,3 +176,15 @@ def test_copies_are_found_in_parts_of_bounded_size(spark, monkeypatch):
     found = unique_by(spark.range(1000).union(spark.range(1000)), "id")
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 40
+
+
+def test_parts_stay_bounded_with_fewer_shuffle_partitions_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_TOGETHER", 500)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        found = unique_by(spark.range(1000).union(spark.range(1000)), "id")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(sizes) == 1000 and max(sizes) <= 350
